@@ -25,7 +25,8 @@ def _user_days(spark: SparkSession, base: str) -> DataFrame:
     return ev.withColumn("day", F.to_date("ts"))
 
 
-_DAY_ORDER = [F.col("ts"), F.col("event_id"), F.col("event_type")]
+def _day_order():
+    return [F.col("ts"), F.col("event_id"), F.col("event_type")]
 
 
 def next_purchase_after_click(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +42,7 @@ def next_purchase_after_click(spark: SparkSession, base: str) -> DataFrame:
 def event_funnel_match(spark: SparkSession, base: str) -> DataFrame:
     """Per user and day, whether view, click and purchase happen in that order."""
     ev = _user_days(spark, base)
-    return funnel_match(ev, ["user_id", "day"], F.struct(*_DAY_ORDER), "event_type", FUNNEL_STEPS)
+    return funnel_match(ev, ["user_id", "day"], F.struct(*_day_order()), "event_type", FUNNEL_STEPS)
 
 
 def event_pattern_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +51,7 @@ def event_pattern_groups(spark: SparkSession, base: str) -> DataFrame:
     Pattern sizes are attached with the most common patterns split off, since a
     few short patterns cover most user-days.
     """
-    patterns = renaming_pattern(_user_days(spark, base), ["user_id", "day"], _DAY_ORDER, "event_type")
+    patterns = renaming_pattern(_user_days(spark, base), ["user_id", "day"], _day_order(), "event_type")
     return attach_group_counts(patterns, ["pattern"], "group_size").select("user_id", "day", "pattern",
                                                                            "group_size")
 
@@ -58,7 +59,7 @@ def event_pattern_groups(spark: SparkSession, base: str) -> DataFrame:
 def event_undo_replay(spark: SparkSession, base: str) -> DataFrame:
     """The events of each user-day that survive when every error undoes the latest survivor."""
     ev = _user_days(spark, base)
-    kept = undo_replay(ev, ["user_id", "day"], _DAY_ORDER, F.col("event_type") == "error")
+    kept = undo_replay(ev, ["user_id", "day"], _day_order(), F.col("event_type") == "error")
     return kept.select("user_id", "day", "event_id", "ts", "event_type")
 
 

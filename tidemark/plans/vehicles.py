@@ -30,7 +30,8 @@ def _distinct_stops(spark: SparkSession, base: str, with_null_stops: bool = Fals
     return rows.distinct().withColumn("day", F.to_date("start"))
 
 
-_ROUTE_ORDER = [F.col("start"), F.col("stops"), F.col("logged_at")]
+def _route_order():
+    return [F.col("start"), F.col("stops"), F.col("logged_at")]
 
 
 def route_summary(rows: DataFrame, keys: list[str], stop: str = "stops", time: str = "start") -> DataFrame:
@@ -59,7 +60,7 @@ def vehicle_route_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def vehicle_stop_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle and day, one row per visit: consecutive pings at the same stop collapsed."""
-    runs = collapse_runs(_distinct_stops(spark, base), ["vehicleid", "day"], _ROUTE_ORDER, "stops")
+    runs = collapse_runs(_distinct_stops(spark, base), ["vehicleid", "day"], _route_order(), "stops")
     return runs.groupBy("vehicleid", "day", "run_no").agg(
         F.first("stops").alias("stops"), F.min("start").alias("first_start"), F.max("start").alias("last_start"),
         F.count(F.lit(1)).alias("pings")).select("vehicleid", "day", "run_no", "stops", "first_start",
@@ -143,7 +144,7 @@ def vehicle_stop_map(spark: SparkSession, base: str) -> DataFrame:
 def stop_sequence_reverse(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle-day's stop rows numbered from the last backwards."""
     rows = _distinct_stops(spark, base)
-    w = Window.partitionBy("vehicleid", "day").orderBy(*[c.desc() for c in _ROUTE_ORDER])
+    w = Window.partitionBy("vehicleid", "day").orderBy(*[c.desc() for c in _route_order()])
     return rows.select("vehicleid", "day", F.row_number().over(w).cast("long").alias("pos_from_end"), "stops",
                        "start")
 

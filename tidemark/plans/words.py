@@ -96,7 +96,7 @@ def map_columns(spark: SparkSession, base: str) -> DataFrame:
 
 WORD_VALUE_COUNTS_SQL = "SELECT value, count(*) AS occurrences FROM word_lines GROUP BY value"
 WORD_HASHES_SQL = "SELECT line_no, sha512(value) AS sha512 FROM word_lines"
-WORD_HASH_DISTINCT_COUNT_SQL = ("SELECT count(*) AS lines, count(DISTINCT sha512(value)) AS distinct_hashes "
+WORD_HASH_DISTINCT_COUNT_SQL = ("SELECT count(*) AS lines, count(DISTINCT value) AS distinct_hashes "
                                 "FROM word_lines")
 WORD_FREQUENCY_CLASSES_SQL = """
 SELECT occurrences, min(value) AS smallest_value, count(*) AS value_count
