@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tidemark.session import ship_package
+
 
 def map_columns(df: DataFrame, cols: list[str], fn: Callable[[pd.Series], pd.Series],
                 return_type: DataType | str, suffix: str = "") -> DataFrame:
     """Replace (or, with ``suffix``, add) each of ``cols`` by ``fn`` applied to it in batches."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, return_type)
     return df.withColumns({f"{c}{suffix}": udf(F.col(c)) for c in cols})
 
@@ -52,4 +55,5 @@ def fold_by_key(df: DataFrame, keys: list[str], order: list[str], value: str, ze
 def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                     schema: StructType | str) -> DataFrame:
     """Run ``fn`` on every key's rows as one pandas frame and gather the results."""
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import datetime
+
 from tidemark.functions.dates import parse_day_month
 from tidemark.operators import forecast as fc
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
+from tidemark.sources.workbook import workbook_sink
 
 STATE_LABEL_YEAR = 2026
 
@@ -163,6 +167,20 @@ def district_forecast_report(spark: SparkSession, base: str) -> DataFrame:
     return forecast_report(spark, base)
 
 
+def export_workbooks(report: DataFrame, folder: str, run_date: datetime.date | None = None) -> DataFrame:
+    """Write the report as one workbook per state (run date in the file name) with one sheet
+    per series, header row and no index; returns the manifest of sheets."""
+    day = (run_date or datetime.date.today()).strftime("%Y%m%d")
+    rows = report.drop("level").withColumnRenamed("series", "sheet")
+    manifest = workbook_sink(rows, folder, "state", "sheet", file_name=f"{{key}}_{day}.xlsx", order=["position"])
+    return manifest
+
+
+def forecast_workbook_export(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast report written as workbooks, one per state, with a manifest of sheets."""
+    return export_workbooks(forecast_report(spark, base), scratch_path(spark, "forecast-workbooks"))
+
+
 # ---------------------------------------------------------------------------
 # event counts through the same forecast
 # ---------------------------------------------------------------------------
