@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 MAX_DEGREE = 5
 CANDIDATE_DEGREES = (2, 3, 4, 5)
 HOLDOUT = 7            # held-out rows for choosing the degree
@@ -238,7 +240,10 @@ def forecast_frames(series: DataFrame, key: str, min_rows: int = MIN_ROWS,
       negative) and constant-width, unclipped bands from the last seven residuals
       of the unclipped fit.
     """
-    fitted = fitted_series(series, key, min_rows)
+    # the fitted series (one row per key and reported day) feeds history, model and
+    # future; it is checkpointed once so the report does not recompute it per branch
+    checkpoint_root(series.sparkSession)
+    fitted = fitted_series(series, key, min_rows).checkpoint(eager=True)
     history = fitted.select(key, "report_date", "position", F.col("cumulative").alias("actual_cumulative"),
                             F.col("daily").alias("actual_daily"), "predicted",
                             *[c.alias(name) for name, c in _bands(F.col("predicted"), F.col("_s"), True).items()],

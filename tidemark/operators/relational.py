@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import attach_group_counts
@@ -54,19 +54,21 @@ def constraint_violations(df: DataFrame, key: str | None, unique: list[str], not
                           max_len: dict[str, int]) -> DataFrame:
     """One row per (input row, broken rule) for declared key, unique, not-null and length rules.
 
-    Repetition counts are attached with hot values split off, so one value
-    repeated on a large share of rows does not land in one task.
+    Each rule is its own branch over the input and the branches are appended,
+    so no rule's join is nested inside another's. Repetition counts are
+    attached with hot values split off, so one value repeated on a large share
+    of rows does not land in one task.
     """
-    checked = df
-    rules: list[Column] = []
+    cols = df.columns
+    parts: list[DataFrame] = []
     for col in ([key] if key else []) + unique:
-        name = f"_n_{col}"
-        checked = attach_group_counts(checked, [col], name)
-        label = f"{col}_repeated"
-        rules.append(F.when(F.col(col).isNotNull() & (F.col(name) > 1), F.lit(label)))
+        counted = attach_group_counts(df.where(F.col(col).isNotNull()), [col], "_n")
+        parts.append(counted.where(F.col("_n") > 1).select(*cols, F.lit(f"{col}_repeated").alias("rule")))
     for col in not_null:
-        rules.append(F.when(F.col(col).isNull(), F.lit(f"{col}_null")))
+        parts.append(df.where(F.col(col).isNull()).select(*cols, F.lit(f"{col}_null").alias("rule")))
     for col, limit in max_len.items():
-        rules.append(F.when(F.length(col) > limit, F.lit(f"{col}_too_long")))
-    broken = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return checked.select(*df.columns, F.explode(broken).alias("rule"))
+        parts.append(df.where(F.length(col) > limit).select(*cols, F.lit(f"{col}_too_long").alias("rule")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

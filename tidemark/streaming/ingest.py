@@ -109,7 +109,8 @@ def validate_employee(posts: DataFrame) -> DataFrame:
     Valid: a JSON object with keys first, last and pay; first and last strings
     or null; pay a JSON integer, a string of ASCII digits, or null.
     """
-    doc = F.try_parse_json(F.col("body"))
+    posts = posts.withColumn("_doc", F.try_parse_json(F.col("body")))
+    doc = F.col("_doc")
 
     def kind(field: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
@@ -124,7 +125,8 @@ def validate_employee(posts: DataFrame) -> DataFrame:
            .when(pay_kind.startswith("DECIMAL(") & pay_kind.endswith(",0)"), pay_text.try_cast("bigint"))
            .when((pay_kind == "STRING") & pay_text.rlike("^[0-9]+$"), pay_text.try_cast("bigint")))
     pay_ok = (pay_kind == "VOID") | pay.isNotNull()
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # a parsed JSON value whose text opens with a brace is an object
+    is_object = doc.isNotNull() & F.ltrim(F.col("body")).startswith("{")
     reason = (F.when(~is_object, F.lit("not a JSON object (cut off or malformed)"))
               .when(~(present("first") & present("last") & present("pay")), F.lit("missing key"))
               .when(~(text_ok["first"] & text_ok["last"]), F.lit("first or last is not text"))
