@@ -8,7 +8,8 @@ import zipfile
 import pandas as pd
 
 from tidemark.sources.files import csv_round_trip, text_scan
-from tidemark.sources.workbook import read_sheet, workbook_scan, write_workbook
+from tidemark.plans.links import harvest_links
+from tidemark.sources.workbook import read_sheet, workbook_link_cells, workbook_scan, write_workbook
 
 _SHEET = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
           'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheetData>'
@@ -82,3 +83,12 @@ def test_text_scan_decodes_cp1252(spark):
         fh.write("\n".join(lines).encode("cp1252") + b"\n")
     got = [r.line for r in text_scan(spark, folder, encoding="cp1252").orderBy("line_no").collect()]
     assert got == lines
+
+
+def test_links_harvested_from_workbook_files(spark):
+    folder = tempfile.mkdtemp(prefix="wb-links-")
+    _hand_workbook(os.path.join(folder, "hand.xlsx"))
+    cells = workbook_link_cells(spark, folder, sheet="Data")
+    got = [(r.row_no, r.link_name, r.target) for r in harvest_links(cells, sheet="Data").collect()]
+    # row 3 is empty, so reading stops before the link on row 4
+    assert got == [(2, "runs", "https://example.test/a.pdf")]

@@ -90,3 +90,13 @@ def crosstab(df: DataFrame, rows: list[str], column: str, value: str, labels: li
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> Column:
     """HyperLogLog++ estimate of distinct values; ``rsd`` is the relative standard deviation."""
     return F.approx_count_distinct(col, rsd)
+
+
+def group_any(df: DataFrame, keys: list[str], predicate: Column, order: list[str], value: str,
+              name: str = "any_match") -> DataFrame:
+    """Per group, whether any row matches ``predicate`` and the value of the first matching
+    row in ``order`` (nulls last; null when none). One partial/final aggregate."""
+    keys_in_order = [x for c in order for x in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c))]
+    first = F.min(F.when(predicate, F.struct(*keys_in_order, F.col(value).alias("_v"))))
+    out = df.groupBy(*keys).agg(F.coalesce(F.max(predicate), F.lit(False)).alias(name), first.alias("_f"))
+    return out.select(*keys, name, F.col("_f._v").alias(f"first_{value}"))

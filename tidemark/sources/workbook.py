@@ -156,6 +156,28 @@ def workbook_scan(spark: SparkSession, folder: str, schema: str, sheet: str | No
                                                        for f in target])
 
 
+LINK_CELL_SCHEMA = "file_name string, sheet_name string, row_no long, cell_text string, hyperlink string"
+
+
+def workbook_link_cells(spark: SparkSession, folder: str, sheet: str | None = None,
+                        glob: str = "*.xlsx") -> DataFrame:
+    """Column A of a sheet (or the first) of every workbook as ``(file_name, sheet_name, row_no,
+    cell_text, hyperlink)``; empty cells give null text, unlinked cells a null target."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                content = bytes(content)
+                name = sheet or sheet_names(content)[0]
+                grid, links = read_sheet(content, name)
+                rows = [(os.path.basename(path), name, r + 1, None if not row or row[0] is None else str(row[0]),
+                         links.get((r, 0))) for r, row in enumerate(grid)]
+                yield pd.DataFrame(rows, columns=["file_name", "sheet_name", "row_no", "cell_text", "hyperlink"])
+
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    return files.mapInPandas(parse, LINK_CELL_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # writing
 # ---------------------------------------------------------------------------
