@@ -25,9 +25,14 @@ def ngrams(toks: Column, n: int = 2, sep: str = " ") -> Column:
     """Word n-grams of a token array, joined with ``sep``; empty when there are fewer than ``n`` tokens.
 
     ``toks`` should be a column reference, not an expression: it is read once
-    per n-gram inside the lambda.
+    per n-gram inside the lambda. Bigrams zip the array with itself shifted by
+    one, which avoids building a small array per position.
     """
     count = F.size(toks) - F.lit(n - 1)
+    if n == 2:
+        pairs = F.zip_with(F.slice(toks, 1, count), F.slice(toks, 2, count),
+                           lambda a, b: F.concat(a, F.lit(sep), b))
+        return F.when(count >= 1, pairs).otherwise(F.array().cast("array<string>"))
     starts = F.when(count >= 1, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.array_join(F.slice(toks, i, n), sep))
 
