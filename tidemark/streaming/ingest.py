@@ -32,12 +32,10 @@ def stream_table(spark: SparkSession, folder: str, file_glob: str, schema: str,
     return reader.parquet(folder)
 
 
-def _log_writer(path: str, quarantine: str | None = None, reject: Column | None = None):
+def _log_writer(path: str):
+    """A micro-batch writer that (over)writes the batch's rows to ``<path>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if reject is None else batch.where(~reject)
-        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        if quarantine is not None and reject is not None:
-            batch.where(reject).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
