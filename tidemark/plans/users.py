@@ -126,3 +126,5 @@ r AS (
 SELECT * FROM r WHERE rule IS NOT NULL
 """
 USER_CSV_ROUNDTRIP_SQL = "SELECT id, username, email FROM user_accounts"
+JSON_RESHAPE_RECORDS_SQL = ("SELECT id, json_object('id', id::VARCHAR, 'user-name', username, 'e-mail', email)::VARCHAR "
+                            "AS payload FROM user_accounts")
