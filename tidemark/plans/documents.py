@@ -69,3 +69,12 @@ SELECT lang, ch, count(*) AS occurrences
 FROM (SELECT lang, unnest(string_split(text, '')) AS ch FROM documents WHERE text IS NOT NULL AND text <> '')
 GROUP BY lang, ch
 """
+DOCUMENT_REDACTION_SQL = """
+SELECT doc_id,
+       CASE WHEN text IS NULL THEN NULL ELSE array_to_string(list_transform(range(1, len(parts) + 1),
+           lambda i: parts[i] || coalesce(CASE matches[i] WHEN '2020' THEN '2021' WHEN '2021' THEN '2022' END, '')),
+           '') END AS text,
+       coalesce(len(matches), 0)::BIGINT AS replacements
+FROM (SELECT doc_id, text, string_split_regex(text, '2020|2021') AS parts,
+             regexp_extract_all(text, '2020|2021') AS matches FROM documents)
+"""
