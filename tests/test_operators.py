@@ -108,3 +108,13 @@ def test_hot_group_split_keeps_counts(spark):
         got = sorted((r.v or "", r.n) for r in attach_group_counts(df, ["v"], "n", hot=max(hot, 1)).collect())
         want = sorted((v or "", sum(1 for (x,) in rows if x == v)) for (v,) in rows)
         assert got == want
+
+
+def test_undo_replay_with_tied_duplicate_rows(spark):
+    # made up for the test: identical rows share every ordering key
+    rows = [(1, 0, 1, "a", 1), (1, 0, 1, "a", 1), (1, 0, 1, "a", 1), (1, 0, 2, "u", 2), (1, 0, 3, "b", 3),
+            (1, 0, 3, "b", 3), (1, 0, 4, "u", 4), (1, 0, 4, "u", 4), (1, 0, 4, "u", 4)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(r.id for r in undo_replay(df, ["k"], [F.col("t"), F.col("id")], F.col("sym") == "u").collect())
+    # a a a u b b u u u: the first undo removes one a; the three last remove b, b and a
+    assert got == [1]

@@ -117,3 +117,11 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts, CASE WHEN e
        event_id NULLS FIRST, value NULLS FIRST) AS position, event_id, event_type, ts
 {_FILTERED} AND event_type IN ('view', 'click')
 """
+EVENT_UNDO_REPLAY_SQL = _GROUPED + """,
+s AS (SELECT *, sum(CASE WHEN event_type = 'error' THEN -1 ELSE 1 END)
+                  OVER (PARTITION BY user_id, day ORDER BY pos ROWS UNBOUNDED PRECEDING) AS s FROM g),
+m AS (SELECT *, min(s) OVER (PARTITION BY user_id, day ORDER BY pos
+                             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later FROM s)
+SELECT user_id, day, event_id, ts, event_type FROM m
+WHERE event_type <> 'error' AND (later IS NULL OR later >= s)
+"""

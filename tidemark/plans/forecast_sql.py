@@ -240,3 +240,9 @@ SELECT level, series, position::BIGINT AS position, report_date, cc::BIGINT AS p
        greatest(0, cc - 2 * sev)::BIGINT AS cumulative_lower_2, greatest(0, cc + 2 * sev)::BIGINT AS cumulative_upper_2
 FROM se
 """
+
+DISTRICT_SERIES_CONFLICTS_SQL = """
+SELECT district, report_date, min(deceased) AS min_value, max(deceased) AS max_value,
+       count(DISTINCT deceased) AS distinct_values
+FROM district_reports WHERE deceased IS NOT NULL GROUP BY district, report_date HAVING count(DISTINCT deceased) > 1
+"""

@@ -148,3 +148,10 @@ SELECT ser, strftime(result_date, '%Y-%m-%d') AS result_date, result, result_cou
 FROM result_log
 """
 FOLD_BY_KEY_SQL = "SELECT ser, coalesce(sum(result_count), 0)::BIGINT AS folded FROM result_log GROUP BY ser"
+APPLY_PER_GROUP_SQL = """
+SELECT ser, result_date, count(*) AS rows,
+       count(CASE WHEN result IN ('PASS', 'SKIP', 'FAIL', 'ERROR') THEN 1 END) AS labels,
+       CASE max(CASE result WHEN 'PASS' THEN 0 WHEN 'SKIP' THEN 1 WHEN 'FAIL' THEN 2 WHEN 'ERROR' THEN 3 END)
+            WHEN 0 THEN 'PASS' WHEN 1 THEN 'SKIP' WHEN 2 THEN 'FAIL' WHEN 3 THEN 'ERROR' END AS worst
+FROM result_log GROUP BY ser, result_date
+"""
