@@ -40,3 +40,14 @@ def test_columns_are_pruned(spark, small):
 def test_whole_table_positions_use_range_partitioning(spark, small):
     plan = _plan(spark, small, "users", "user_sort")
     assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan or "LogicalRDD" in plan
+
+
+def test_per_user_positions_are_chunked_by_day(spark, small):
+    # a hot user is numbered by as many tasks as it has days: the window partitions on (user, day)
+    plan = _plan(spark, small, "events", "merge_event_feeds")
+    assert "_chunk0" in plan and "hashpartitioning(user_id" in plan
+
+
+def test_hot_groups_are_broadcast_from_a_bounded_top_k(spark, small):
+    plan = _plan(spark, small, "words", "line_multiplicity_split")
+    assert "TakeOrderedAndProject(limit=1000" in plan and "BroadcastHashJoin" in plan

@@ -92,3 +92,22 @@ def test_links_harvested_from_workbook_files(spark):
     got = [(r.row_no, r.link_name, r.target) for r in harvest_links(cells, sheet="Data").collect()]
     # row 3 is empty, so reading stops before the link on row 4
     assert got == [(2, "runs", "https://example.test/a.pdf")]
+
+
+def test_json_documents_read_whole_and_parsed(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.rules import parse_rule_body
+    from tidemark.sources.files import json_document_scan
+
+    folder = tempfile.mkdtemp(prefix="json-docs-")
+    # made up for the test: a pretty-printed document, an empty group and a cut-off file
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        fh.write('{\n  "EDGE-IN": [\n    {"id": "1", "dst_port": 443}\n  ],\n  "EMPTY": []\n}\n')
+    with open(os.path.join(folder, "b.json"), "w") as fh:
+        fh.write('{"EDGE-OUT": [{"id": "2"}')
+    docs = json_document_scan(spark, folder)
+    groups, valid = parse_rule_body(F.col("body"))
+    got = {os.path.basename(r.path): (r.valid, r.n) for r in
+           docs.select("path", valid.alias("valid"), F.size(groups).alias("n")).collect()}
+    assert got["a.json"] == (True, 2) and got["b.json"][0] is False

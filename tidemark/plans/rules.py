@@ -27,8 +27,8 @@ def parse_rule_body(body: Column) -> tuple[Column, Column]:
     """``(groups, valid)``: the body as a map of group name to record texts, and whether it is
     one JSON object whose values are all arrays of JSON objects."""
     groups = F.from_json(body, "map<string, array<string>>")
-    trimmed = F.trim(body)
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    # one object: a brace first and last, white space (line breaks included) around it
+    shaped = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
     all_objects = F.forall(F.map_values(groups), lambda arr: arr.isNotNull() & F.forall(
         arr, lambda rec: rec.isNotNull() & F.ltrim(rec).startswith("{")))
     valid = F.coalesce(groups.isNotNull() & shaped & all_objects, F.lit(False))
@@ -39,7 +39,7 @@ def invalid_reason(body: Column, valid: Column) -> Column:
     """Why a body was set aside: empty, not parseable as JSON (for example cut off), or wrong shape."""
     parsed = F.from_json(body, "map<string, string>")
     return (F.when(valid, F.lit(None))
-            .when(F.trim(F.coalesce(body, F.lit(""))) == "", F.lit("empty body"))
+            .when(F.coalesce(body, F.lit("")).rlike(r"^\s*$"), F.lit("empty body"))
             .when(parsed.isNull(), F.lit("not a JSON object (cut off or malformed)"))
             .otherwise(F.lit("values are not arrays of objects")))
 

@@ -124,7 +124,7 @@ def validate_employee(posts: DataFrame) -> DataFrame:
            .when((pay_kind == "STRING") & pay_text.rlike("^[0-9]+$"), pay_text.try_cast("bigint")))
     pay_ok = (pay_kind == "VOID") | pay.isNotNull()
     # a parsed JSON value whose text opens with a brace is an object
-    is_object = doc.isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = doc.isNotNull() & F.col("body").rlike(r"^\s*\{")
     reason = (F.when(~is_object, F.lit("not a JSON object (cut off or malformed)"))
               .when(~(present("first") & present("last") & present("pay")), F.lit("missing key"))
               .when(~(text_ok["first"] & text_ok["last"]), F.lit("first or last is not text"))
