@@ -50,3 +50,22 @@ def test_employee_ingest_restart(spark, odd):
 def test_vehicle_routes_restart_in_log_order(spark, odd):
     _restart_case(spark, odd, "vehicle_stops", vehicle_daily_routes, VEHICLE_DAILY_ROUTES_SQL,
                   sort_by=[("logged_at", "ascending")])
+
+
+def test_compacted_update_log_reads_the_same(spark, odd):
+    from tidemark.streaming.ingest import DISTRICT_TABLE_COLUMNS, compact_update_log, read_update_log
+
+    stage = tempfile.mkdtemp(prefix="stream-src-")
+    later = tempfile.mkdtemp(prefix="stream-later-")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    paths = _split(f"{odd}/district_reports.parquet", later, "district_reports", 4)
+    for p in paths[:2]:
+        shutil.copy(p, stage)
+    district_upsert(spark, stage, "district_reports-*.parquet", work, files_per_trigger=1)
+    keys = ["district", "report_date"]
+    assert compact_update_log(spark, f"{work}/table", keys, DISTRICT_TABLE_COLUMNS) >= 0
+    for p in paths[2:]:
+        shutil.copy(p, stage)
+    district_upsert(spark, stage, "district_reports-*.parquet", work, files_per_trigger=1)
+    assert_same(read_update_log(spark, f"{work}/table", keys, DISTRICT_TABLE_COLUMNS), odd,
+                DISTRICT_REPORTS_UPSERT_SQL)

@@ -39,14 +39,53 @@ def _log_writer(path: str):
     return write
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the compacted snapshots ``<path>/_snapshot-<id>`` (listed through Hadoop, so any store)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("_snapshot-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("-", 1)[1]))
+    return sorted(ids)
+
+
 def read_update_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current table of an update log: each key's row from its latest batch."""
+    """The current table of an update log: each key's row from its latest batch.
+
+    When a compacted snapshot exists, only the snapshot and the batches after
+    it are read (the batch filter prunes partitions).
+    """
     log = spark.read.parquet(path)
+    snaps = _snapshots(spark, path)
+    if snaps:
+        last = snaps[-1]
+        snap = spark.read.parquet(f"{path}/_snapshot-{last}").withColumn("batch", F.lit(last))
+        log = snap.unionByName(log.where(F.col("batch") > last).select(*snap.columns))
     latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in columns if c not in keys])).alias("_l")
     out = log.groupBy(*keys).agg(latest)
     return out.select(*[F.col(c) if c in keys else F.col(f"_l.{c}").alias(c) for c in columns])
 
 
+def compact_update_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> int:
+    """Write the current table as ``<path>/_snapshot-<latest batch>`` and return that batch id.
+
+    Later reads start from the snapshot; the batch folders stay in place (they
+    are the stream's output and are never deleted here).
+    """
+    log = spark.read.parquet(path)
+    last = log.agg(F.max("batch")).collect()[0][0]
+    if last is None:
+        return -1
+    current = read_update_log(spark, path, keys, columns)
+    current.write.mode("overwrite").parquet(f"{path}/_snapshot-{last}")
+    return int(last)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
