@@ -13,8 +13,9 @@ from tidemark.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="tidemark-tests")
+    # the checkpoint setting is fixed once the session runs; without one, give the context a folder
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -33,21 +33,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach (HDFS, object
-    store). It is read from the session; callers that run without one (tests,
-    local development) set it before calling.
+    store). It is read from the session, else from the context's checkpoint
+    folder; a local session without either gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    has_dir = jdir.isDefined()
+    if not root and has_dir:
+        root = jdir.get()
     if not root and spark.sparkContext.master.startswith("local"):
-        # a single-process session: its own disk is the only storage there is
+        # a single-process session: its own disk is the only storage there is.
+        # The setting itself cannot change on a running session; the context's
+        # checkpoint folder (set below) is what later calls find.
         root = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
+    if not has_dir:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
