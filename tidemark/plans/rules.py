@@ -114,6 +114,39 @@ def rule_port_counts(spark: SparkSession, base: str) -> DataFrame:
                                                     F.count_distinct("doc_id").alias("documents"))
 
 
+def duplicate_files(docs: DataFrame) -> DataFrame:
+    """Files sent more than once: the same ``file_name`` and byte-equal ``body`` under several ``doc_id``s.
+
+    One row per file in such a group, with the group's size, its original (the
+    earliest received, then the smallest id; unknown receive times last) and
+    whether this row is a copy, so an export can skip rows with ``is_copy``.
+    Files without a name or body are not compared.
+
+    Bodies are compared by their SHA-256 digest, so the shuffle carries 64
+    characters per file instead of bodies of many kilobytes. The group sizes
+    and originals are a partial aggregate (a file re-sent very often is reduced
+    map-side), joined back to the files on the group key; adaptive execution
+    splits a skewed join partition.
+    """
+    keyed = (docs.where(F.col("file_name").isNotNull() & F.col("body").isNotNull())
+             .select("doc_id", "file_name", "received_at", F.sha2(F.col("body"), 256).alias("body_sha256")))
+    order = F.struct(F.col("received_at").isNull().alias("_late"), F.col("received_at"), F.col("doc_id"))
+    groups = (keyed.groupBy("file_name", "body_sha256")
+              .agg(F.count(F.lit(1)).alias("copies"), F.min(order).alias("_first"))
+              .where(F.col("copies") > 1))
+    out = keyed.join(groups, ["file_name", "body_sha256"])
+    first_id = F.col("_first.doc_id")
+    original = F.col("doc_id").eqNullSafe(first_id) & F.col("received_at").eqNullSafe(F.col("_first.received_at"))
+    return out.select("file_name", "body_sha256", "doc_id", "received_at", "copies",
+                      first_id.alias("original_doc_id"), (~original).alias("is_copy"))
+
+
+def rule_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
+    """Rule files re-sent under a new id with the same name and body, grouped (see :func:`duplicate_files`)."""
+    docs = read_table(spark, base, "rule_documents").select("doc_id", "file_name", "received_at", "body")
+    return duplicate_files(docs)
+
+
 _PARSED = """
 WITH d AS (SELECT doc_id, file_name, body,
                   coalesce(CASE WHEN json_valid(body) THEN json_type(CASE WHEN json_valid(body) THEN body END)
@@ -148,3 +181,15 @@ RULE_PORT_COUNTS_SQL = _FLAT + """
 SELECT protocol, dst_port, count(*) AS rules, count(DISTINCT doc_id) AS documents
 FROM flat WHERE rule_type = 'Allow' GROUP BY protocol, dst_port
 """
+RULE_DUPLICATE_FILES_SQL = """
+WITH k AS (SELECT doc_id, file_name, received_at, sha256(body) AS body_sha256 FROM rule_documents
+           WHERE file_name IS NOT NULL AND body IS NOT NULL),
+g AS (SELECT file_name, body_sha256, count(*) AS copies,
+             arg_min(doc_id, (received_at IS NULL, received_at, doc_id)) AS original_doc_id,
+             arg_min(received_at, (received_at IS NULL, received_at, doc_id)) AS original_received_at
+      FROM k GROUP BY file_name, body_sha256 HAVING count(*) > 1)
+SELECT file_name, body_sha256, doc_id, received_at, copies, original_doc_id,
+       NOT (doc_id IS NOT DISTINCT FROM original_doc_id
+            AND received_at IS NOT DISTINCT FROM original_received_at) AS is_copy
+FROM k JOIN g USING (file_name, body_sha256)
+"""
