@@ -10,7 +10,9 @@ JOBS = [("users", "user_id_above"), ("users", "user_key_lookup"), ("results", "r
         ("orders", "order_region_join"), ("events", "next_purchase_after_click"), ("events", "event_undo_replay"),
         ("vehicles", "vehicle_delay_records"), ("vehicles", "vehicle_stop_tail"), ("words", "frequency_sorted_words"),
         ("words", "line_multiplicity_split"), ("forecast", "district_forecast_14d"), ("districts", "district_second_rank"),
-        ("documents", "document_redaction"), ("rules", "rule_port_counts")]
+        ("documents", "document_redaction"), ("rules", "rule_port_counts"),
+        ("districts", "district_series_gaps_filled"), ("districts", "state_district_coverage"),
+        ("rules", "rule_duplicate_files")]
 
 
 def _plan(spark, base, module, job):
@@ -51,3 +53,14 @@ def test_per_user_positions_are_chunked_by_day(spark, small):
 def test_hot_groups_are_broadcast_from_a_bounded_top_k(spark, small):
     plan = _plan(spark, small, "words", "line_multiplicity_split")
     assert "TakeOrderedAndProject(limit=1000" in plan and "BroadcastHashJoin" in plan
+
+
+def test_gap_filling_adds_no_shuffle_to_the_series(spark, small):
+    series = _plan(spark, small, "forecast", "district_daily_deaths")
+    filled = _plan(spark, small, "districts", "district_series_gaps_filled")
+    assert filled.count("Exchange hashpartitioning") == series.count("Exchange hashpartitioning")
+
+
+def test_duplicate_files_skip_files_without_name_or_body_at_the_scan(spark, small):
+    plan = _plan(spark, small, "rules", "rule_duplicate_files")
+    assert "PushedFilters: [IsNotNull(file_name), IsNotNull(body)]" in plan
