@@ -292,8 +292,8 @@ def parent_rollup(parent_series: DataFrame, child_predictions: DataFrame, parent
     joined = joined.withColumn("predicted", pred)
     lo, hi = band_rows
     sq = F.when(F.col("position").between(lo, hi), F.pow((F.col("daily") - F.col("predicted")).cast("double"), 2))
-    spread = joined.groupBy(parent_key).agg(_residual_sd(F.sum(sq)).alias("s"))
-    out = joined.join(spread, parent_key)
+    # a window over the parent (its days plus the horizon) instead of an aggregate joined back
+    out = joined.withColumn("s", _residual_sd(F.sum(sq).over(Window.partitionBy(parent_key))))
     return out.select(parent_key, "report_date", "position", F.col("cumulative").alias("actual_cumulative"),
                       F.col("daily").alias("actual_daily"), "predicted",
                       *[c.alias(name) for name, c in _bands(F.col("predicted"), F.col("s"), True).items()], "n")
