@@ -10,6 +10,7 @@ from tidemark.operators.aggregates import attach_group_counts
 from tidemark.operators.ordering import keyed_position
 from tidemark.operators.sequences import asof_next_greater, funnel_match, renaming_pattern, undo_replay
 from tidemark.sources.tables import read_table
+from tidemark.session import checkpoint_root
 
 # Funnel steps, in order.
 FUNNEL_STEPS = ["view", "click", "purchase"]
@@ -52,6 +53,10 @@ def event_pattern_groups(spark: SparkSession, base: str) -> DataFrame:
     few short patterns cover most user-days.
     """
     patterns = renaming_pattern(_user_days(spark, base), ["user_id", "day"], _day_order(), "event_type")
+    # the patterns (one row per user-day) feed every branch of the hot-pattern split;
+    # written once to the shared checkpoint folder instead of recomputed per branch
+    checkpoint_root(spark)
+    patterns = patterns.checkpoint(eager=True)
     return attach_group_counts(patterns, ["pattern"], "group_size").select("user_id", "day", "pattern",
                                                                            "group_size")
 
