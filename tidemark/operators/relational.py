@@ -54,20 +54,27 @@ def constraint_violations(df: DataFrame, key: str | None, unique: list[str], not
                           max_len: dict[str, int]) -> DataFrame:
     """One row per (input row, broken rule) for declared key, unique, not-null and length rules.
 
-    Each rule is its own branch over the input and the branches are appended,
-    so no rule's join is nested inside another's. Repetition counts are
-    attached with hot values split off, so one value repeated on a large share
-    of rows does not land in one task.
+    Two passes over the input, however many rules there are. The row-local rules
+    (not null, length) are one projection that lists the rules each row breaks.
+    The repetition rules stack every checked column into (column, value) pairs
+    and count them in one grouped pass, with hot values split off, so a value
+    repeated on a large share of rows does not land in one task.
     """
     cols = df.columns
     parts: list[DataFrame] = []
-    for col in ([key] if key else []) + unique:
-        counted = attach_group_counts(df.where(F.col(col).isNotNull()), [col], "_n")
-        parts.append(counted.where(F.col("_n") > 1).select(*cols, F.lit(f"{col}_repeated").alias("rule")))
-    for col in not_null:
-        parts.append(df.where(F.col(col).isNull()).select(*cols, F.lit(f"{col}_null").alias("rule")))
-    for col, limit in max_len.items():
-        parts.append(df.where(F.length(col) > limit).select(*cols, F.lit(f"{col}_too_long").alias("rule")))
+    local = [(f"{c}_null", F.col(c).isNull()) for c in not_null]
+    local += [(f"{c}_too_long", F.length(c) > limit) for c, limit in max_len.items()]
+    if local:
+        broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in local]), lambda r: r.isNotNull())
+        parts.append(df.select(*cols, F.explode(broken).alias("rule")))
+    keyed = list(dict.fromkeys(([key] if key else []) + unique))
+    if keyed:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_value"))
+                                    for c in keyed])).alias("_kv")
+        stacked = df.select(*cols, pairs).select(*cols, "_kv._col", "_kv._value").where(F.col("_value").isNotNull())
+        counted = attach_group_counts(stacked, ["_col", "_value"], "_n")
+        parts.append(counted.where(F.col("_n") > 1).select(
+            *cols, F.concat(F.col("_col"), F.lit("_repeated")).alias("rule")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
