@@ -37,9 +37,10 @@ def attach_group_aggregates(df: DataFrame, keys: list[str], aggs: list[Column],
     rows = df.alias("_d")
     out_cols = [F.col(f"_d.{c}") for c in df.columns]
     hot_rows = rows.join(heavy, _on(keys, "_d", "_h")).select(*out_cols, *[F.col(f"_h.{a}") for a in agg_names])
-    cold_groups = groups.alias("_g").join(heavy, _on(keys, "_g", "_h"), "left_anti").alias("_c")
+    # cold rows carry no hot key, so joining them with all groups matches only cold groups;
+    # the hot groups are single rows on the other side and add no skew
     cold_rows = rows.join(heavy, _on(keys, "_d", "_h"), "left_anti").alias("_d")
-    cold_rows = cold_rows.join(cold_groups, _on(keys, "_d", "_c")).select(
+    cold_rows = cold_rows.join(groups.alias("_c"), _on(keys, "_d", "_c")).select(
         *out_cols, *[F.col(f"_c.{a}") for a in agg_names])
     return hot_rows.unionByName(cold_rows)
 
