@@ -278,14 +278,18 @@ def parent_rollup(parent_series: DataFrame, child_predictions: DataFrame, parent
     ``band_rows`` (inclusive) serves every row; bounds are clipped at 0.
     """
     ps = with_series_length(parent_series, parent_key).where(F.col("n") >= min_rows)
-    last = ps.groupBy(parent_key).agg(F.max("report_date").alias("_last"), F.first("n").alias("_n"))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")
-    fut = last.select(parent_key, steps, "_last", "_n").select(
-        parent_key, F.date_add("_last", F.col("_step")).alias("report_date"),
-        (F.col("_n") + F.col("_step")).cast("long").alias("position"),
-        F.lit(None).cast("long").alias("cumulative"), F.lit(None).cast("long").alias("daily"),
-        F.col("_n").alias("n"))
-    rows = ps.select(parent_key, "report_date", "position", "cumulative", "daily", "n").unionByName(fut)
+    # the last row (position n, the latest date) expands into itself and the future
+    # days, so the parent series is read once rather than unioned with its own aggregate
+    steps = F.when(F.col("position") == F.col("n"), F.sequence(F.lit(0), F.lit(horizon))).otherwise(
+        F.array(F.lit(0)))
+    expanded = ps.select(parent_key, "report_date", "position", "cumulative", "daily", "n",
+                         F.explode(steps).alias("_step"))
+    own = F.col("_step") == 0
+    rows = expanded.select(
+        parent_key, F.date_add("report_date", F.col("_step")).alias("report_date"),
+        (F.col("position") + F.col("_step")).cast("long").alias("position"),
+        F.when(own, F.col("cumulative")).cast("long").alias("cumulative"),
+        F.when(own, F.col("daily")).cast("long").alias("daily"), F.col("n").cast("long").alias("n"))
     sums = child_predictions.groupBy(parent_key, "report_date").agg(F.sum("predicted").alias("_sum"))
     joined = rows.join(sums, [parent_key, "report_date"], "left")
     pred = F.when(F.col("daily") == 0, F.lit(0)).otherwise(F.coalesce(F.col("_sum"), F.lit(0))).cast("long")
