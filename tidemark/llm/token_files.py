@@ -117,21 +117,32 @@ class TokenFile:
         return self._names.all() + self._first
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str, width: int) -> tuple[Vocabulary, Memo]:
-    """The library's encoder behind a memo: chunk -> its ids as bytes."""
-    library = Tokenizer.from_file(path)
-    return Vocabulary(path), Memo(lambda chunk: np.array(library.encode(chunk, add_special_tokens=False).ids, f"<u{width}").tobytes())
+class _IdBytes:
+    """The library's encoder behind memos of words and chunks; ids come as bytes, ``width`` for each."""
+
+    def __init__(self, path: str, width: int):
+        library, self.vocabulary = Tokenizer.from_file(path), Vocabulary(path)
+        self._words = Memo(lambda word: np.array(library.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes())
+        self._chunks = Memo(lambda chunk: self._of_chunk(" " + chunk))
+        self.special = {content: i.to_bytes(width, "little") for content, i in self.vocabulary.special.items()}
+
+    def _of_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, self.vocabulary.words(chunk)))
 
+    def of(self, text: str) -> bytes:
+        out = []
+        for part in self.vocabulary.parts(text):
+            if part in self.special:
+                out.append(self.special[part])
+            else:
+                first, *spaced = chunks(part)
+                out += [self._of_chunk(first), *map(self._chunks.__getitem__, spaced)]
+        return b"".join(out)
 
-def id_bytes(text: str, path: str, width: int) -> bytes:
-    """The text's token ids, ``width`` bytes each."""
-    vocabulary, memo = _encoder(path, width)
-    out = []
-    for part in vocabulary.parts(text):
-        first, *rest = chunks(part)
-        out += [memo[first], *map(memo.__getitem__, [" " + c for c in rest])]
-    return b"".join(out)
+
+@lru_cache(maxsize=2)
+def _id_bytes(path: str, width: int) -> _IdBytes:
+    return _IdBytes(path, width)
 
 
 def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: str = "text", end_id: int = 0,
@@ -151,7 +162,7 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(width, "little")
-        names, ids, size = [], [], 0
+        names, ids, size, encoder = [], [], 0, _id_bytes(path, width)
 
         def file() -> pa.RecordBatch:
             data = pack_file(part, number, width, np.array(names, np.int64), np.array([len(i) // width for i in ids]), b"".join(ids))
@@ -160,7 +171,7 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
         for batch in batches:
             for name, content in zip(batch["id"], batch["text"]):
                 names.append(name.as_py())
-                ids.append(id_bytes(content.as_py() or "", path, width) + end)
+                ids.append(encoder.of(content.as_py() or "") + end)
                 size += len(ids[-1])
                 if size >= file_bytes:
                     yield file()
