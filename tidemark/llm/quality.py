@@ -36,9 +36,11 @@ REACH = 8.0
 LEAST_SPREAD = {"word_length": 0.2, "symbols_per_word": 0.03, "duplicate_line_share": 0.07}
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Words covered by windows that occur more than once; ``hashes`` has one hash per window, in order."""
-    ordered = F.sort_array(F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))
+def _repeated_words(ordered: Column) -> Column:
+    """Words covered by windows that occur more than once, given the hash and place of every window in order.
+
+    ``ordered`` must be a plain column: functions over arrays would work out anything else again for each element.
+    """
     again = F.transform(ordered, lambda x, k: F.when(
         F.get(ordered, k - 1)["hash"].eqNullSafe(x["hash"]) | F.get(ordered, k + 1)["hash"].eqNullSafe(x["hash"]), x["at"]))
     starts = F.sort_array(F.array_compact(again))
@@ -65,7 +67,9 @@ def with_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         counted = counted.withColumn("_hashes", F.zip_with(front, rest, lambda a, b: F.xxhash64(a, b)))
         step *= 2
     repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
-    counted = counted.withColumn("_repeated", F.when(repeats, _repeated_words(F.col("_hashes"))).otherwise(F.lit(0).cast("long")))
+    placed = F.sort_array(F.transform("_hashes", lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))
+    counted = counted.withColumn("_ordered", F.when(repeats, placed))
+    counted = counted.withColumn("_repeated", F.when(F.col("_ordered").isNotNull(), _repeated_words(F.col("_ordered"))).otherwise(F.lit(0).cast("long")))
     failed = (F.col("_n") < LEAST_WORDS) | (F.col("_repeated") * 100 > F.col("_n") * MOST_REPEATED_PERCENT)
     return counted.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
         F.col("_n").alias("n_words"), F.col("_chars").alias("word_chars"), F.col("_symbols").alias("n_symbols"),

@@ -79,10 +79,12 @@ def randomness(run: Column) -> Column:
     uneven = (squares * alphabet / n - n - (alphabet - 1)) / F.sqrt(2 * (alphabet - 1))
 
     codes = F.transform(characters, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
-    products = F.zip_with(codes, F.slice(codes, 2, F.length(run)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
-    serial = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, c: total + c), spread) * F.sqrt(n)
+    total, power = (F.aggregate(codes, F.lit(0.0), f) for f in (lambda t, c: t + c, lambda t, c: t + c * c))
+    products = F.zip_with(codes, F.slice(codes, 2, F.length(run)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
+    ends = F.element_at(codes, 1) + F.element_at(codes, -1)
+    mean = total / n
+    covariance = F.aggregate(products, F.lit(0.0), lambda t, c: t + c) - mean * (2 * total - ends) + (n - 1) * mean * mean
+    serial = F.try_divide(covariance, power - total * mean) * F.sqrt(n)
 
     pairs = n * (n - 1) / 2 * TEXT_COINCIDENCE
     even = (pairs - (squares - n) / 2) / F.sqrt(pairs)
