@@ -22,7 +22,7 @@ def _run_all(df):
     return {
         "global": sorted(_key(r) for r in global_position(df, order, partitions=3).collect()),
         "keyed": sorted(_key(r) for r in keyed_position(df, ["k"], order, [F.col("day")]).collect()),
-        "counts": sorted((r.k or -1, r.n) for r in attach_group_counts(df, ["k"], "n", hot=1).collect()),
+        "counts": sorted((r.k or -1, r.n) for r in attach_group_counts(df, ["k"], "n").collect()),
         "undo": sorted(r.id for r in undo_replay(df.where("sym is not null"), ["k"], order,
                                                  F.col("sym") == "u").collect()),
         "funnel": sorted((r.k or -1, r.matched) for r in funnel_match(df, ["k"], F.struct(*order), "sym",

@@ -100,14 +100,13 @@ def test_positions(spark):
         assert [(r.day, r.t, r.id) for r in mine] == sorted((r.day, r.t, r.id) for r in mine)
 
 
-def test_hot_group_split_keeps_counts(spark):
-    # one value holds half of the rows; nulls form a group of their own
-    rows = [("hot",)] * 50 + [(f"v{i % 7}",) for i in range(40)] + [(None,)] * 3
-    df = spark.createDataFrame(rows, "v string")
-    for hot in (0, 1, 3, 100):
-        got = sorted((r.v or "", r.n) for r in attach_group_counts(df, ["v"], "n", hot=max(hot, 1)).collect())
-        want = sorted((v or "", sum(1 for (x,) in rows if x == v)) for (v,) in rows)
-        assert got == want
+def test_group_counts_with_ties_and_a_hot_value(spark):
+    # one value holds half of the rows, 3000 groups tie, and nulls form a group of their own
+    values = ["hot"] * 6000 + [f"v{i % 3000}" for i in range(6000)] + [None] * 3
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v string, i int").repartition(7)
+    rows = attach_group_counts(df, ["v"], "n").collect()
+    assert sorted(r.i for r in rows) == list(range(len(values)))
+    assert {(r.v, r.n) for r in rows} == {("hot", 6000), (None, 3), *((f"v{i}", 2) for i in range(3000))}
 
 
 def test_undo_replay_with_tied_duplicate_rows(spark):

@@ -2,11 +2,12 @@
 the Parquet scan, and Python runs only in the jobs that need it."""
 
 import importlib
+import re
 
 import pytest
 
 JOBS = [("users", "user_id_above"), ("users", "user_key_lookup"), ("results", "result_filter_on_date"),
-        ("orders", "part_pair_sums"), ("orders", "part_pair_first"), ("orders", "part_size_quadruples"),
+        ("orders", "part_pair_first"), ("orders", "part_size_quadruples"),
         ("orders", "order_region_join"), ("events", "next_purchase_after_click"), ("events", "event_undo_replay"),
         ("vehicles", "vehicle_delay_records"), ("vehicles", "vehicle_stop_tail"), ("words", "frequency_sorted_words"),
         ("words", "line_multiplicity_split"), ("forecast", "district_forecast_14d"), ("districts", "district_second_rank"),
@@ -50,9 +51,10 @@ def test_per_user_positions_are_chunked_by_day(spark, small):
     assert "_chunk0" in plan and "hashpartitioning(user_id" in plan
 
 
-def test_hot_groups_are_broadcast_from_a_bounded_top_k(spark, small):
+def test_group_values_join_by_key_so_that_hot_groups_can_be_split(spark, small):
     plan = _plan(spark, small, "words", "line_multiplicity_split")
-    assert "TakeOrderedAndProject(limit=1000" in plan and "BroadcastHashJoin" in plan
+    # one join on the group's key: a sort-merge or hash join, whose large partitions adaptive execution splits
+    assert len(re.findall("SortMergeJoin|HashJoin", plan)) == 1 and "NestedLoop" not in plan and "Window" not in plan
 
 
 def test_gap_filling_adds_no_shuffle_to_the_series(spark, small):

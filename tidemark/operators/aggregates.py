@@ -1,11 +1,9 @@
-"""Aggregates and per-group values attached back to rows, with hot keys split off.
+"""Aggregates, and per-group values attached back to rows.
 
 Attaching a group's aggregate to each of its rows is a join of the rows with
-the aggregated groups. When one key holds a large share of the rows, a plain
-shuffle join sends all of that key's rows to one task. Here the groups are
-first reduced with partial aggregation; the ``hot`` largest groups (a fixed
-number, so a proven size bound) are broadcast and joined map-side, and only
-the remaining rows take part in the shuffle join.
+the aggregated groups. The groups' side has one row per key, so adaptive
+execution can split the rows of a key that holds a large share of the table
+over many tasks, and every row finds exactly one group.
 """
 
 from __future__ import annotations
@@ -13,41 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_GROUPS = 1000
 
-
-def _on(keys: list[str], left: str, right: str) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def attach_group_aggregates(df: DataFrame, keys: list[str], aggs: list[Column], rank_by: str,
-                            hot: int = HOT_GROUPS) -> DataFrame:
+def attach_group_aggregates(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
     """Add the group aggregates ``aggs`` (aliased columns) to every row of ``df``.
 
-    Keys compare null-safely, so null is a group of its own. ``rank_by`` names
-    the aggregate that measures group size (usually a count) for finding hot groups.
+    Keys compare null-safely, so null is a group of its own.
     """
-    groups = df.groupBy(*keys).agg(*aggs)
-    agg_names = [c for c in groups.columns if c not in keys]
-    heavy = F.broadcast(groups.orderBy(F.desc(rank_by)).limit(hot)).alias("_h")
-    rows = df.alias("_d")
-    out_cols = [F.col(f"_d.{c}") for c in df.columns]
-    hot_rows = rows.join(heavy, _on(keys, "_d", "_h")).select(*out_cols, *[F.col(f"_h.{a}") for a in agg_names])
-    # cold rows carry no hot key, so joining them with all groups matches only cold groups;
-    # the hot groups are single rows on the other side and add no skew
-    cold_rows = rows.join(heavy, _on(keys, "_d", "_h"), "left_anti").alias("_d")
-    cold_rows = cold_rows.join(groups.alias("_c"), _on(keys, "_d", "_c")).select(
-        *out_cols, *[F.col(f"_c.{a}") for a in agg_names])
-    return hot_rows.unionByName(cold_rows)
-
-
-def attach_group_counts(df: DataFrame, keys: list[str], name: str = "n", hot: int = HOT_GROUPS) -> DataFrame:
+    named = {k: f"_group_{i}" for i, k in enumerate(keys)}
+    groups = df.groupBy(*[F.col(k).alias(n) for k, n in named.items()]).agg(*aggs)
+    added = [c for c in groups.columns if c not in named.values()]
+    joined = df.join(groups, [F.col(k).eqNullSafe(F.col(n)) for k, n in named.items()])
+    return joined.select(*df.columns, *added)
+
+
+def attach_group_counts(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
     """Add the number of rows sharing the row's key (null-safe)."""
-    return attach_group_aggregates(df, keys, [F.count(F.lit(1)).alias(name)], name, hot)
+    return attach_group_aggregates(df, keys, [F.count(F.lit(1)).alias(name)])
 
 
 def global_stats(df: DataFrame, col: str) -> DataFrame:

@@ -42,7 +42,7 @@ def attribute_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Every repeat of a name after its first row in sheet order (nulls equal each other)."""
     sheet = _sheet(spark, base).select("row_no", "attribute_name")
     firsts = attach_group_aggregates(sheet, ["attribute_name"],
-                                     [F.min("row_no").alias("_first"), F.count(F.lit(1)).alias("_n")], "_n")
+                                     [F.min("row_no").alias("_first"), F.count(F.lit(1)).alias("_n")])
     return firsts.select("row_no", "attribute_name", (F.col("row_no") > F.col("_first")).alias("is_duplicate"))
 
 
