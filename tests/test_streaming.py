@@ -69,3 +69,21 @@ def test_compacted_update_log_reads_the_same(spark, odd):
     district_upsert(spark, stage, "district_reports-*.parquet", work, files_per_trigger=1)
     assert_same(read_update_log(spark, f"{work}/table", keys, DISTRICT_TABLE_COLUMNS), odd,
                 DISTRICT_REPORTS_UPSERT_SQL)
+
+
+def test_late_stops_and_tables_in_folders(spark, tmp_path):
+    # made up for the test: the second batch holds a stop logged 60 days late, and copies of the first
+    rows = [(1, "S1", "2026-03-08 01:30:00", "2026-03-08 02:00:00"), (1, "S2", "2026-05-30 23:59:59", "2026-05-31 00:10:00"),
+            (1, "S3", "2026-03-08 23:00:00", "2026-06-30 00:00:00")]
+    table = tmp_path / "vehicle_stops.parquet"
+    for name, part in (("a", rows[:2]), ("b", rows[:1] + rows[2:])):
+        df = spark.createDataFrame(part, "vehicleid long, stops string, start string, logged_at string")
+        df.selectExpr("vehicleid", "stops", "CAST(start AS timestamp_ntz) start", "CAST(logged_at AS timestamp_ntz) logged_at"
+                      ).coalesce(1).write.mode("append").parquet(str(table))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = vehicle_daily_routes(spark, str(tmp_path), "vehicle_stops.parquet", str(tmp_path / "work"), files_per_trigger=1)
+        assert sorted((str(r.day), r.stop_count) for r in found.collect()) == [("2026-03-08", 2), ("2026-05-30", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

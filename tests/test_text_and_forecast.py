@@ -108,3 +108,28 @@ def test_short_series_give_no_forecast(spark):
     series = fc.daily_from_cumulative(df, "key", "report_date", "c")
     model, history, future = fc.forecast_frames(series, "key")
     assert model.count() == 0 and history.count() == 0 and future.count() == 0
+
+
+def test_one_json_object_and_nothing_else(spark):
+    from tidemark.functions.json import is_one_object
+    from tidemark.plans.rules import parse_rule_body
+    # made up for the test: deliberately malformed bodies
+    cases = {'{"a":[{"x":1}]}': (True, True), ' {"a":[]}\n': (True, True), '{"a":[]}{"b":[]}': (False, False), '{"a":[]} x': (False, False),
+             '[1]': (False, False), '{"G":["{x"]}': (True, False), '{"a":1}': (True, False), '{"a":[{"x":1}': (False, False), "": (False, False)}
+    df = spark.createDataFrame([(c,) for c in cases], "body string")
+    got = df.select("body", is_one_object(df.body).alias("one"), parse_rule_body(df.body)[1].alias("rule")).collect()
+    assert {r.body: (r.one, r.rule) for r in got} == cases
+
+
+def test_quadruples_count_parts_without_a_brand(spark, odd):
+    import itertools
+    from collections import Counter
+
+    from tidemark.plans.orders import QUADRUPLE_GROUPS, part_size_quadruples
+    parts = [(r.p_type or "", r.p_size) for r in spark.read.parquet(f"{odd}/part.parquet").collect() if r.p_size is not None]
+    a, b, c, d = (Counter(size for kind, size in parts if kind.startswith(group)) for group in QUADRUPLE_GROUPS)
+    left, right = Counter(), Counter()
+    for sums, x, y in ((left, a, b), (right, c, d)):
+        for (i, n), (j, m) in itertools.product(x.items(), y.items()):
+            sums[i + j] += n * m
+    assert part_size_quadruples(spark, odd).first()[0] == sum(n * right[s] for s, n in left.items())

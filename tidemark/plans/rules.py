@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
+from tidemark.functions.json import is_one_object
 from tidemark.sources.files import csv_sink
 from tidemark.sources.tables import read_table
 
@@ -27,11 +28,10 @@ def parse_rule_body(body: Column) -> tuple[Column, Column]:
     """``(groups, valid)``: the body as a map of group name to record texts, and whether it is
     one JSON object whose values are all arrays of JSON objects."""
     groups = F.from_json(body, "map<string, array<string>>")
-    # one object: a brace first and last, white space (line breaks included) around it
-    shaped = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    all_objects = F.forall(F.map_values(groups), lambda arr: arr.isNotNull() & F.forall(
-        arr, lambda rec: rec.isNotNull() & F.ltrim(rec).startswith("{")))
-    valid = F.coalesce(groups.isNotNull() & shaped & all_objects, F.lit(False))
+    typed = F.from_json(body, "map<string, array<variant>>")
+    all_objects = F.forall(F.map_values(typed), lambda arr: arr.isNotNull() & F.forall(
+        arr, lambda rec: F.coalesce(F.schema_of_variant(rec).startswith("OBJECT"), F.lit(False))))
+    valid = F.coalesce(groups.isNotNull() & is_one_object(body) & all_objects, F.lit(False))
     return groups, valid
 
 

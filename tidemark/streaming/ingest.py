@@ -15,21 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.json import is_one_object
+
 DISTRICT_REPORT_SCHEMA = ("district string, state string, report_date date, deceased bigint, positive bigint, "
                           "loaded_at timestamp_ntz")
 EMPLOYEE_POST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 VEHICLE_STOP_SCHEMA = "vehicleid bigint, stops string, start timestamp_ntz, logged_at timestamp_ntz"
-# Largest delay between a stop and its log entry that the per-day state waits for.
-MAX_STOP_LATENESS = "45 days"
 
 
 def stream_table(spark: SparkSession, folder: str, file_glob: str, schema: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Files of ``folder`` matching ``file_glob`` read as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """What ``folder`` holds under ``file_glob``, read as a stream with a declared schema.
+
+    The pattern may match files or folders of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # the braces make it a pattern in any case: a stream takes a plain path for a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def _log_writer(path: str):
@@ -158,12 +162,12 @@ def validate_employee(posts: DataFrame) -> DataFrame:
     text_ok = {f: kind(f).isin("STRING", "VOID") for f in ("first", "last")}
     pay_kind = kind("pay")
     pay_text = F.try_variant_get(doc, "$.pay", "string")
-    pay = (F.when(pay_kind.isin(*_INTEGER_KINDS), F.try_variant_get(doc, "$.pay", "bigint"))
-           .when(pay_kind.startswith("DECIMAL(") & pay_kind.endswith(",0)"), pay_text.try_cast("bigint"))
+    whole = F.get_json_object("body", "$.pay").rlike("^-?[0-9]+$")
+    pay = (F.when(whole & pay_kind.isin(*_INTEGER_KINDS), F.try_variant_get(doc, "$.pay", "bigint"))
+           .when(whole & pay_kind.startswith("DECIMAL(") & pay_kind.endswith(",0)"), pay_text.try_cast("bigint"))
            .when((pay_kind == "STRING") & pay_text.rlike("^[0-9]+$"), pay_text.try_cast("bigint")))
     pay_ok = (pay_kind == "VOID") | pay.isNotNull()
-    # a parsed JSON value whose text opens with a brace is an object
-    is_object = doc.isNotNull() & F.col("body").rlike(r"^\s*\{")
+    is_object = is_one_object(F.col("body"))
     reason = (F.when(~is_object, F.lit("not a JSON object (cut off or malformed)"))
               .when(~(present("first") & present("last") & present("pay")), F.lit("missing key"))
               .when(~(text_ok["first"] & text_ok["last"]), F.lit("first or last is not text"))
@@ -211,29 +215,22 @@ def employee_ingest(spark: SparkSession, folder: str, file_glob: str, work: str,
 ROUTE_COLUMNS = ["vehicleid", "day", "stop_count", "first_start", "last_start"]
 
 
-def daily_route_state(stream: DataFrame, max_lateness: str = MAX_STOP_LATENESS) -> DataFrame:
-    """Per vehicle and day of ``start``: stop count and first and last stop time.
+def daily_route_state(stream: DataFrame) -> DataFrame:
+    """Per vehicle and calendar day of ``start``: stop count and first and last stop time.
 
-    Exact repeats count once however late the copy: deduplication state and
-    per-day state are kept until the watermark on ``start`` (the latest start
-    seen minus ``max_lateness``) passes them. Since rows arrive in log order
-    and no log entry trails its stop by more than ``max_lateness``, no row is
-    ever behind the watermark.
+    Exact repeats count once. Rows count however late they arrive, so the state
+    of every vehicle-day is kept; a state store on disk suits long logs.
     """
-    rows = stream.where(F.col("stops").isNotNull()).withColumn("_event", F.col("start").cast("timestamp"))
-    rows = rows.withWatermark("_event", max_lateness).dropDuplicates(["vehicleid", "stops", "start", "logged_at",
-                                                                     "_event"])
-    per_day = rows.groupBy("vehicleid", F.window("_event", "1 day").alias("_w")).agg(
+    rows = stream.where(F.col("stops").isNotNull()).dropDuplicates(["vehicleid", "stops", "start", "logged_at"])
+    return rows.groupBy("vehicleid", F.to_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("stop_count"), F.min("start").alias("first_start"), F.max("start").alias("last_start"))
-    return per_day.select("vehicleid", F.to_date(F.col("_w.start")).alias("day"), "stop_count", "first_start",
-                          "last_start")
 
 
 def vehicle_daily_routes(spark: SparkSession, folder: str, file_glob: str, work: str,
-                         files_per_trigger: int | None = None, max_lateness: str = MAX_STOP_LATENESS) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the per vehicle-day table from the stop log stream and return it."""
     stream = stream_table(spark, folder, file_glob, VEHICLE_STOP_SCHEMA, files_per_trigger)
-    query = (daily_route_state(stream, max_lateness).writeStream.outputMode("update")
+    query = (daily_route_state(stream).writeStream.outputMode("update")
              .foreachBatch(_log_writer(f"{work}/routes"))
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True))
     _run(query.start())
