@@ -6,9 +6,11 @@ import tempfile
 import zipfile
 
 import pandas as pd
+import pytest
 
-from tidemark.sources.files import csv_round_trip, text_scan
+from tidemark.sources.files import csv_round_trip, csv_scan, csv_sink, decoded, text_scan
 from tidemark.plans.links import harvest_links
+from tidemark.sources.web import webhook_sink
 from tidemark.sources.workbook import read_sheet, workbook_link_cells, workbook_scan, write_workbook
 
 _SHEET = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
@@ -111,3 +113,27 @@ def test_json_documents_read_whole_and_parsed(spark):
     got = {os.path.basename(r.path): (r.valid, r.n) for r in
            docs.select("path", valid.alias("valid"), F.size(groups).alias("n")).collect()}
     assert got["a.json"] == (True, 2) and got["b.json"][0] is False
+
+
+def test_fully_quoted_csv_keeps_separators_and_nulls(spark, tmp_path):
+    # made up for the test: commas, quotes and line breaks inside fields
+    rows = [(1, 'a,b'), (2, 'say "x"'), (3, "two\nlines"), (4, None), (5, ""), (6, " spaced ")]
+    df = spark.createDataFrame(rows, "k int, v string")
+    status = csv_sink(df, str(tmp_path / "all"), quote_all=True).collect()
+    assert status and all(r.success for r in status)
+    back = csv_scan(spark, str(tmp_path / "all"), "k int, v string")
+    assert sorted((r.k, r.v) for r in back.collect()) == rows
+    csv_sink(df.limit(0), str(tmp_path / "none"), quote_all=True)
+    assert csv_scan(spark, str(tmp_path / "none")).columns == ["k", "v"]
+
+
+def test_refused_posts_raise(spark):
+    df = spark.createDataFrame([('{"a": 1}',)], "body string")
+    with pytest.raises(Exception, match="refused"):
+        webhook_sink(df, "body", lambda key, body: 500)
+
+
+def test_single_byte_character_sets(spark):
+    text = "caf\u00e9 \u20ac5 \u201cquoted\u201d"
+    df = spark.createDataFrame([(bytearray(text.encode("cp1252")),)], "b binary")
+    assert df.select(decoded(df.b, "cp1252")).first()[0] == text

@@ -75,9 +75,12 @@ def result_severity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def result_sheet_to_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The results written as fully quoted CSV with a header, read back as strings."""
+    """The results written as fully quoted CSV with a header, read back as strings.
+
+    One status row per written file is left beside the copy, in ``<copy>-status``.
+    """
     path = scratch_path(spark, "results-csv")
-    result_csv_status(_results(spark, base), path)
+    result_csv_status(_results(spark, base), path).write.parquet(f"{path}-status")
     return csv_scan(spark, path)
 
 

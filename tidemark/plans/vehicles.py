@@ -80,7 +80,9 @@ def vehicle_stop_tail(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
 
 
 def _micros(col: str):
-    return F.unix_micros(F.col(col).cast("timestamp"))
+    """Microseconds of a time without a zone, whatever the session's zone: days first, then the time of day."""
+    minutes = (F.unix_date(F.to_date(col)).cast("long") * 24 + F.hour(col)) * 60 + F.minute(col)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
 
 
 def vehicle_min_stop_gap(spark: SparkSession, base: str) -> DataFrame:

@@ -76,9 +76,12 @@ def webhook_sink(df: DataFrame, payload: str, transport: PostTransport, attempts
             key = idempotency_key(body)
             for attempt in range(attempts):
                 try:
-                    if transport(key, body) < 300:
+                    status = transport(key, body)
+                    if status < 300:
                         break
-                except Exception:
+                    if attempt == attempts - 1:
+                        raise RuntimeError(f"the receiver refused record {key} {attempts} times, last with status {status}")
+                except OSError:
                     if attempt == attempts - 1:
                         raise
 
