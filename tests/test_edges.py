@@ -64,3 +64,15 @@ def test_forecast_needs_thirteen_rows(spark, n):
         "key", F.date_add(F.lit("2026-01-01").cast("date"), F.col("pos")).alias("report_date"), "c")
     series = fc.daily_from_cumulative(df, "key", "report_date", "c")
     assert fc.choose_degree(series, "key").count() == 0
+
+
+def test_district_filter_keeps_listed_names_only(spark, small):
+    from tidemark.plans.districts import district_filter_in_list
+    reports = spark.read.parquet(f"{small}/district_reports.parquet")
+    names = sorted(r.district for r in reports.select("district").distinct().collect())[:2]
+    want = sum(r.district in names for r in reports.select("district").collect())
+    assert want > 0
+    for given in (names, spark.createDataFrame([(n,) for n in names], "name string")):
+        found = district_filter_in_list(spark, small, given).collect()
+        assert len(found) == want and {r.district for r in found} == set(names)
+    assert district_filter_in_list(spark, small, []).count() == 0
