@@ -79,13 +79,13 @@ def chunks(text: str) -> list[str]:
 class Memo(dict):
     """Text -> its value, worked out by ``encode`` when first met; emptied when full."""
 
-    def __init__(self, encode: Callable[[str], object]):
+    def __init__(self, encode: Callable[[str], object], most: int = MEMO_CHUNKS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, text: str):
         value = self.encode(text)
-        if len(self) >= MEMO_CHUNKS:
+        if len(self) >= self.most:
             self.clear()
         self[text] = value
         return value

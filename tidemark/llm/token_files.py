@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.byte_level import Memo, Vocabulary, chunks, default_path
+from tidemark.llm.byte_level import Memo, Vocabulary, byte_characters, chunks, default_path
 from tidemark.session import ship_package
 
 #: Magic, bytes per id, part, file within the part, documents, ids, first document id, bytes of either list.
@@ -33,7 +33,9 @@ HEADER = "<4sIIIQQqQQ"
 MAGIC = b"TKEF"
 SELECT_EVERY = 512
 #: Bytes of ids after which a new file begins, at the next document.
-FILE_BYTES = 32_000_000
+FILE_BYTES = 16_000_000
+#: Words, and as many chunks, that a worker remembers beside the file that it builds.
+MEMO_WORDS = 400_000
 
 
 class EliasFano:
@@ -90,12 +92,13 @@ class EliasFano:
         return (ones - np.arange(self.count)) << self.low_bits | self._lows(0, self.count)
 
 
-def pack_file(part: int, number: int, width: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: bytes) -> bytes:
-    """One file's bytes; ``doc_ids`` must not fall."""
+def pack_file(part: int, number: int, width: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: list[bytes]) -> bytes:
+    """One file's bytes; ``doc_ids`` must not fall, and ``ids`` holds each document's."""
     first = int(doc_ids[0]) if len(doc_ids) else 0
     ends = EliasFano.of(np.cumsum(lengths)).to_bytes()
     names = EliasFano.of(np.asarray(doc_ids, np.int64).astype(np.uint64) - np.int64(first).astype(np.uint64)).to_bytes()
-    return struct.pack(HEADER, MAGIC, width, part, number, len(doc_ids), len(ids) // width, first, len(ends), len(names)) + ends + names + ids
+    head = struct.pack(HEADER, MAGIC, width, part, number, len(doc_ids), int(lengths.sum()), first, len(ends), len(names))
+    return b"".join([head, ends, names, *ids])
 
 
 class TokenFile:
@@ -118,14 +121,20 @@ class TokenFile:
 
 
 class _IdBytes:
-    """The library's encoder behind memos of words and chunks; ids come as bytes, ``width`` for each."""
+    """The library's merges behind memos of words and chunks; ids come as bytes, ``width`` for each."""
 
     def __init__(self, path: str, width: int):
-        library, self.vocabulary = Tokenizer.from_file(path), Vocabulary(path)
-        self._words = Memo(lambda word: np.array(library.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes())
-        self._chunks = Memo(lambda chunk: self._of_chunk(" " + chunk))
+        self._model, self.vocabulary = Tokenizer.from_file(path).model, Vocabulary(path)
+        self._characters = dict(enumerate(byte_characters()))
+        self._bytes = [i.to_bytes(width, "little") for i in range(max(self.vocabulary.ids.values()) + 1)]
+        self._words = Memo(self._of_word, MEMO_WORDS)
+        self._chunks = Memo(lambda chunk: self._of_chunk(" " + chunk), MEMO_WORDS)
         self.special = {content: i.to_bytes(width, "little") for content, i in self.vocabulary.special.items()}
 
+    def _of_word(self, word: str) -> bytes:
+        symbols = word.encode().decode("latin-1").translate(self._characters)
+        return b"".join([self._bytes[token.id] for token in self._model.tokenize(symbols)])
+
     def _of_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self._words.__getitem__, self.vocabulary.words(chunk)))
 
@@ -165,7 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
         names, ids, size, encoder = [], [], 0, _id_bytes(path, width)
 
         def file() -> pa.RecordBatch:
-            data = pack_file(part, number, width, np.array(names, np.int64), np.array([len(i) // width for i in ids]), b"".join(ids))
+            data = pack_file(part, number, width, np.array(names, np.int64), np.array([len(i) // width for i in ids], np.int64), ids)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         for batch in batches:
