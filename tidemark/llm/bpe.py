@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +22,42 @@ from pyspark.sql import functions as F
 from tidemark.llm.byte_level import Memo, Vocabulary, byte_characters, chunks, default_path
 from tidemark.session import ship_package
 
+#: Words, and as many chunks, that a worker remembers.
+MEMO_WORDS = 500_000
+
 
 class BytePairCodec:
     """Encoder and decoder for one vocabulary file."""
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        self._chunks, self._words = Memo(lambda chunk: self._encode_chunk(" " + chunk)), Memo(self._encode_word)
+        self._chunks = Memo(lambda chunk: self._encode_chunk(" " + chunk), MEMO_WORDS)
+        self._words = Memo(self._encode_word, MEMO_WORDS)
         byte_of = {char: byte for byte, char in enumerate(byte_characters())}
         strings = {i: bytes(byte_of[c] for c in symbol) for symbol, i in self.vocabulary.ids.items()}
         strings |= {i: content.encode() for content, i in self.vocabulary.special.items()}
         self._strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
+        self._packed = [i.to_bytes(4, "little") for i in range(len(self._strings))]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids; memos keep them packed, in 32 bits each."""
+        ids: list[bytes] = []
         for part in self.vocabulary.parts(text):
             special = self.vocabulary.special.get(part)
             if special is None:
                 first, *spaced = chunks(part)
-                ids += self._encode_chunk(first)
-                ids.extend(chain.from_iterable(map(self._chunks.__getitem__, spaced)))
+                ids += [self._encode_chunk(first), *map(self._chunks.__getitem__, spaced)]
             else:
-                ids.append(special)
-        return ids
+                ids.append(self._packed[special])
+        return np.frombuffer(b"".join(ids), "<i4")
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self._strings.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self._strings.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._words.__getitem__, self.vocabulary.words(chunk))))
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, self.vocabulary.words(chunk)))
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         """Join pairs in order of rank, leftmost first, until no adjacent pair is in the merge table."""
         symbols = [self.vocabulary.bytes[b] for b in word.encode()]
         merges, end = self.vocabulary.merges, len(symbols)
@@ -74,7 +78,7 @@ class BytePairCodec:
                     pair = symbols[left], symbols[after[left]]
                     if pair in merges:
                         heappush(queue, (*merges[pair], left, pair))
-        return tuple(s for s in symbols if s >= 0)
+        return b"".join([self._packed[s] for s in symbols if s >= 0])
 
 
 @lru_cache(maxsize=2)
@@ -94,7 +98,7 @@ def encoded(text: Column, path: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(path)
-        return _id_lists([np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts])
+        return _id_lists([codec.encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
@@ -106,7 +110,7 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(path)
-        return pa.array([codec.decode(r.values.to_numpy() if r.is_valid else ()) for r in rows], pa.string())
+        return pa.array([codec.decode(r.values.to_numpy(zero_copy_only=False)) if r.is_valid else "" for r in rows], pa.string())
 
     return decode(ids)
 
@@ -126,7 +130,7 @@ def encode_and_decode(docs: DataFrame, text: str = "text", path: str | None = No
         codec, rows, back = _codec(path), [], []
         for t in texts:
             ids = codec.encode(t.as_py() or "")
-            rows.append(np.array(ids, np.int32))
+            rows.append(ids)
             back.append(codec.decode(ids))
         return pa.StructArray.from_arrays([_id_lists(rows), pa.array(back, pa.string())], ["ids", "decoded"])
 
