@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from tidemark.plans import forecast
 from tidemark.plans.rules import duplicate_files
 
 T0 = datetime.datetime(2026, 3, 1, 8, 0, 0)
@@ -87,3 +88,16 @@ def test_coverage_is_a_share_of_the_state_districts(spark, odd):
     from tidemark.plans.districts import state_district_coverage
     rows = state_district_coverage(spark, odd).where(F.col("coverage") > 1).count()
     assert rows == 0
+
+
+def test_series_job_reports_conflicting_days(spark, tmp_path):
+    # made up for the test: the first day is corrected upwards, the second sent twice alike
+    day = datetime.date(2026, 3, 1)
+    reports = [("North", day, 4, T0), ("North", day, 6, T0 + datetime.timedelta(hours=1)), ("North", day + datetime.timedelta(days=1), 9, T0),
+               ("North", day + datetime.timedelta(days=1), 9, T0), ("South", day, None, T0), ("South", day, 1, T0)]
+    schema = "district string, report_date date, deceased long, loaded_at timestamp_ntz"
+    spark.createDataFrame(reports, schema).write.parquet(str(tmp_path / "district_reports.parquet"))
+    series = forecast.district_daily_deaths(spark, str(tmp_path), str(tmp_path / "conflicts"))
+    assert sorted((r.district, r.position, r.cumulative, r.daily) for r in series.collect()) == [("North", 1, 6, 0), ("North", 2, 9, 3), ("South", 1, 1, 0)]
+    found = spark.read.parquet(str(tmp_path / "conflicts")).collect()
+    assert [tuple(r) for r in found] == [("North", day, 4, 6)]

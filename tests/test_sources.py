@@ -1,6 +1,7 @@
 """File sources: a workbook built by hand here (not by our writer), CSV round trips of awkward
 text, workbook write-read round trips and text files in another character set."""
 
+import datetime
 import os
 import tempfile
 import zipfile
@@ -10,8 +11,9 @@ import pytest
 
 from tidemark.sources.files import csv_round_trip, csv_scan, csv_sink, decoded, text_scan
 from tidemark.plans.links import harvest_links
+from tidemark.sources.documents import document_text_scan
 from tidemark.sources.web import webhook_sink
-from tidemark.sources.workbook import read_sheet, workbook_link_cells, workbook_scan, write_workbook
+from tidemark.sources.workbook import read_sheet, sheet_names, workbook_link_cells, workbook_scan, workbook_sink, write_workbook
 
 _SHEET = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
           'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheetData>'
@@ -69,6 +71,53 @@ def test_workbook_write_then_scan(spark):
     assert len(missing) == 1 and missing[0].error
 
 
+def test_dates_in_workbooks(spark, tmp_path):
+    days = [datetime.date(2026, 1, 1), None, datetime.date(1999, 12, 31)]
+    frame = pd.DataFrame({"day": days, "at": [pd.Timestamp("2026-01-01 06:30:00")] * 3, "n": [46023, 1, 2]})
+    write_workbook(str(tmp_path / "d.xlsx"), [("Data", frame)])
+    grid, _ = read_sheet((tmp_path / "d.xlsx").read_bytes())
+    assert grid[1] == [days[0], datetime.datetime(2026, 1, 1, 6, 30), 46023]
+    got = workbook_scan(spark, str(tmp_path), "day date, at timestamp_ntz, n long").orderBy("sheet_row").collect()
+    assert [r.day for r in got] == days and got[0]["at"] == datetime.datetime(2026, 1, 1, 6, 30)
+
+
+def test_sheet_names_stay_apart_and_long_tables_go_on(tmp_path):
+    long, frame = "a district with a very long name ", pd.DataFrame({"n": range(5)})
+    path = str(tmp_path / "s.xlsx")
+    written = write_workbook(path, [(long + "north", frame), (long + "south", frame[:1]), ('x "&" y', frame[:0])], sheet_rows=4)
+    assert [n for _, n in written] == [3, 2, 1, 0]
+    content = (tmp_path / "s.xlsx").read_bytes()
+    assert sheet_names(content) == [name for name, _ in written] and len({name for name, _ in written}) == 4
+    assert [row[0] for row in read_sheet(content, written[1][0])[0]] == ["n", 3, 4]
+
+
+def test_workbooks_of_similar_keys_and_a_district_named_like_its_state(spark, tmp_path):
+    rows = [("A/B", "state", "A/B", 1), ("A/B", "district", "A/B", 2), ("A_B", "state", "A_B", 3), ("A B", "state", "A B", 4)]
+    df = spark.createDataFrame(rows, "state string, level string, sheet string, n int")
+    manifest = workbook_sink(df, str(tmp_path), "state", "sheet", apart="level").collect()
+    assert len({m.file_name for m in manifest}) == 3 == len(list(tmp_path.glob("*.xlsx")))
+    assert len({(m.state, m.sheet_name) for m in manifest}) == 4 and all(m.row_count == 1 for m in manifest)
+
+
+def test_unsupported_documents_are_reported(spark, tmp_path):
+    (tmp_path / "a.pdf").write_bytes(b"%PDF-1.4")
+    (tmp_path / "b.txt").write_text("one\ntwo")
+    got = {(r.extension, r.text, r.error is not None) for r in document_text_scan(spark, str(tmp_path)).collect()}
+    assert got == {("pdf", None, True), ("txt", "one", False), ("txt", "two", False)}
+
+
+def test_equal_records_are_posted_under_keys_of_their_own(spark, tmp_path):
+    df = spark.createDataFrame([('{"a": 1}',), ('{"a": 1}',), ('{"a": 2}',)], "body string")
+    folder = str(tmp_path)
+
+    def receive(key: str, body: str) -> int:
+        open(os.path.join(folder, key), "w").close()
+        return 200
+
+    webhook_sink(df, "body", receive)
+    assert len(os.listdir(folder)) == 3
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # made up for the test: quotes, separators, line breaks, spaces, empty versus null
     rows = [(1, 'say "hi"', "a,b"), (2, "line\nbreak", "  padded  "), (3, "", None), (4, None, "x")]

@@ -82,16 +82,18 @@ def round_forecast(value: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def latest_per_day(reports: DataFrame, key: str, date: str, value: str, loaded: str,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = (), spread: bool = False) -> DataFrame:
     """One row per ``(key, date)``: the row with the latest ``loaded``, ties to the larger ``value``.
 
     Rows with a null ``value`` are dropped first. A partial aggregate, so a hot
-    key is reduced map-side before the shuffle.
+    key is reduced map-side before the shuffle. With ``spread``, ``min_value``
+    and ``max_value`` tell what the day's rows range over.
     """
+    range_of = [F.min(value).alias("min_value"), F.max(value).alias("max_value")] if spread else []
     best = F.max(F.struct(F.col(loaded), F.col(value), *[F.col(c) for c in carry])).alias("_best")
-    out = reports.where(F.col(value).isNotNull()).groupBy(key, date).agg(best)
+    out = reports.where(F.col(value).isNotNull()).groupBy(key, date).agg(best, *range_of)
     return out.select(key, date, F.col(f"_best.{value}").alias(value), F.col(f"_best.{loaded}").alias(loaded),
-                      *[F.col(f"_best.{c}").alias(c) for c in carry])
+                      *[F.col(f"_best.{c}").alias(c) for c in carry], *(["min_value", "max_value"] if spread else []))
 
 
 def conflicting_days(reports: DataFrame, key: str, date: str, value: str) -> DataFrame:

@@ -57,9 +57,20 @@ def _district_series(spark: SparkSession, base: str) -> DataFrame:
 # jobs
 # ---------------------------------------------------------------------------
 
-def district_daily_deaths(spark: SparkSession, base: str) -> DataFrame:
-    """Each district's cumulative deaths as a positioned daily series."""
-    return _district_series(spark, base)
+def district_daily_deaths(spark: SparkSession, base: str, conflicts: str | None = None) -> DataFrame:
+    """Each district's cumulative deaths as a positioned daily series.
+
+    District days whose reports carry differing counts are written as Parquet
+    to ``conflicts``, or else to a new folder under the checkpoint folder. They
+    come from the aggregate that picks each day's count, which is worked out once.
+    """
+    folder = scratch_path(spark, "district-days")
+    reports = read_table(spark, base, "district_reports").select("district", "report_date", "deceased", "loaded_at")
+    fc.latest_per_day(reports, "district", "report_date", "deceased", "loaded_at", spread=True).write.parquet(f"{folder}/days")
+    days = spark.read.parquet(f"{folder}/days")
+    differing = days.where("min_value < max_value").select("district", "report_date", "min_value", "max_value")
+    differing.write.parquet(conflicts or f"{folder}/conflicts")
+    return fc.daily_from_cumulative(days, "district", "report_date", "deceased")
 
 
 def district_series_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -171,9 +182,8 @@ def export_workbooks(report: DataFrame, folder: str, run_date: datetime.date | N
     """Write the report as one workbook per state (run date in the file name) with one sheet
     per series, header row and no index; returns the manifest of sheets."""
     day = (run_date or datetime.date.today()).strftime("%Y%m%d")
-    rows = report.drop("level").withColumnRenamed("series", "sheet")
-    manifest = workbook_sink(rows, folder, "state", "sheet", file_name=f"{{key}}_{day}.xlsx", order=["position"])
-    return manifest
+    rows = report.withColumnRenamed("series", "sheet")
+    return workbook_sink(rows, folder, "state", "sheet", file_name=f"{{key}}_{day}.xlsx", order=["position"], apart="level")
 
 
 def forecast_workbook_export(spark: SparkSession, base: str) -> DataFrame:

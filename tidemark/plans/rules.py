@@ -100,8 +100,10 @@ def export_rules_csv(flat: DataFrame, path: str) -> DataFrame:
 def rule_json_to_csv(spark: SparkSession, base: str) -> DataFrame:
     """Rule documents flattened to one row per record; written as CSV, invalid bodies quarantined."""
     docs = _docs(spark, base)
-    flat = flatten_rules(docs)
     folder = scratch_path(spark, "rules-export")
+    # flattened once; the CSV files and the result are read from it
+    flatten_rules(docs).write.parquet(f"{folder}/rows")
+    flat = spark.read.parquet(f"{folder}/rows")
     export_rules_csv(flat, f"{folder}/csv")
     quarantine_rules(docs).write.parquet(f"{folder}/quarantine")
     return flat

@@ -58,14 +58,16 @@ def fetch_urls(df: DataFrame, url: str, transport: FetchTransport, partitions: i
     return urls.mapInPandas(run, FETCH_SCHEMA)
 
 
-def idempotency_key(payload: str) -> str:
-    return hashlib.sha256(payload.encode("utf-8")).hexdigest()
+def idempotency_key(payload: str, repeat: int = 1) -> str:
+    """The payload's SHA-256; a record's further repeats add their number, so that a receiver keeps them all."""
+    return hashlib.sha256((payload if repeat == 1 else f"{payload}#{repeat}").encode("utf-8")).hexdigest()
 
 
 def webhook_sink(df: DataFrame, payload: str, transport: PostTransport, attempts: int = 3) -> None:
-    """Post each row's JSON ``payload`` with an idempotency key (its SHA-256), at least once.
+    """Post each row's JSON ``payload`` with an idempotency key, at least once.
 
-    Each partition posts its rows; a failed post is retried up to ``attempts``
+    Equal rows are counted first and posted under keys of their own, which are
+    the same in every run. Each partition posts its rows; a failed post is retried up to ``attempts``
     times, and task retries may post again, which the key lets the receiver
     ignore.
     """
@@ -73,7 +75,7 @@ def webhook_sink(df: DataFrame, payload: str, transport: PostTransport, attempts
         for row in rows:
             body = row[payload]
             json.loads(body)
-            key = idempotency_key(body)
+            key = idempotency_key(body, row["repeat"])
             for attempt in range(attempts):
                 try:
                     status = transport(key, body)
@@ -86,4 +88,5 @@ def webhook_sink(df: DataFrame, payload: str, transport: PostTransport, attempts
                         raise
 
     ship_package(df.sparkSession)
-    df.select(payload).foreachPartition(post)
+    counted = df.groupBy(payload).agg(F.count(F.lit(1)).alias("_times"))
+    counted.select(payload, F.explode(F.sequence(F.lit(1), "_times")).alias("repeat")).foreachPartition(post)

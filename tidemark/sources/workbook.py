@@ -2,13 +2,14 @@
 
 An .xlsx file is a zip of XML parts. The reader resolves sheet names through
 the workbook relationships, reads shared and inline strings, numbers, booleans,
-sparse cells and hyperlinks; the writer emits one sheet per table with inline
-strings and a header row. Each file is handled whole by one task: a workbook is
+dates, sparse cells and hyperlinks; the writer emits a header row, inline strings
+and real dates, and goes on in further sheets where a table exceeds one. Each file is handled whole by one task: a workbook is
 the unit of work, and files are spread over tasks by the file scan.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import os
 import re
@@ -16,7 +17,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ MAX_SHEET_ROWS = 1_048_576
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
+#: Number formats that every workbook knows and that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_DAY_ZERO = datetime.datetime(1899, 12, 30)
 _R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -44,6 +48,30 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show their number as a date or a time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for f in styles.iterfind("m:numFmts/m:numFmt", _NS):
+        # quoted text, escaped signs and [colours] don't count as date letters
+        shown = re.sub(r'"[^"]*"|\\.|_.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', "", f.get("formatCode").lower())
+        if re.search("[ymdhs]", shown.replace("general", "")):
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.iterfind("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _moment(serial: float, since_1904: bool) -> datetime.date | datetime.datetime | datetime.time:
+    """A serial day number as a date, with its time if it has one; below one it is a time alone."""
+    if 0 < serial < 1:
+        return (_DAY_ZERO + datetime.timedelta(seconds=round(serial * 86400))).time()
+    # serials below 60 count from a day later, as 1900 is taken for a leap year
+    days = serial + (1462 if since_1904 else 1 if serial < 60 else 0)
+    moment = _DAY_ZERO + datetime.timedelta(seconds=round(days * 86400))
+    return moment.date() if float(serial).is_integer() else moment
+
+
 def sheet_names(content: bytes) -> list[str]:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         wb = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -66,6 +94,8 @@ def read_sheet(content: bytes, sheet: str | None = None) -> tuple[list[list[obje
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in sst.findall("m:si", _NS)]
+        dates, props = _date_styles(zf), wb.find("m:workbookPr", _NS)
+        since_1904 = props is not None and props.get("date1904") in ("1", "true")
         root = ET.fromstring(zf.read(part))
         cells: dict[tuple[int, int], object] = {}
         for row in root.iter(f"{{{_NS['m']}}}row"):
@@ -87,6 +117,8 @@ def read_sheet(content: bytes, sheet: str | None = None) -> tuple[list[list[obje
                 else:
                     num = float(v.text)
                     value = int(num) if num.is_integer() else num
+                    if int(c.get("s", 0)) in dates:
+                        value = _moment(num, since_1904)
                 cells[(r_idx, col)] = value
         links: dict[tuple[int, int], str] = {}
         hl = root.find("m:hyperlinks", _NS)
@@ -198,6 +230,10 @@ def _cell(ref: str, value: object) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return f'<c r="{ref}"><v>{value}</v></c>'
+    if isinstance(value, datetime.date) and value.year > 1900:
+        timed = isinstance(value, datetime.datetime)
+        span = (value.replace(tzinfo=None) if timed else datetime.datetime(value.year, value.month, value.day)) - _DAY_ZERO
+        return f'<c r="{ref}" s="{2 if timed else 1}"><v>{span / datetime.timedelta(days=1) if timed else span.days}</v></c>'
     text = escape(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -213,22 +249,41 @@ def _sheet_xml(frame: pd.DataFrame) -> str:
             f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(rows)}</sheetData></worksheet>')
 
 
-def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]]) -> None:
+def _fitted(sheets: list[tuple[str, pd.DataFrame]], most: int) -> list[tuple[str, pd.DataFrame]]:
+    """Sheets of at most ``most`` data rows with names a workbook allows: up to 31 characters, unlike in more than case."""
+    out, taken = [], set()
+    for name, frame in sheets:
+        base = re.sub(r"[\[\]:*?/\\]", "_", name) or "_"
+        for start in range(0, max(len(frame), 1), most):
+            fit, n = base[:31], 1
+            while fit.lower() in taken:
+                n += 1
+                fit = f"{base[:31 - len(f' ({n})')]} ({n})"
+            taken.add(fit.lower())
+            out.append((fit, frame.iloc[start:start + most]))
+    return out
+
+
+def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]],
+                   sheet_rows: int = MAX_SHEET_ROWS) -> list[tuple[str, int]]:
     """Write sheets (name, frame) with a header row and no index column to ``path``.
 
+    Returns the sheets written, with their data rows. A frame beyond
+    ``sheet_rows`` goes on in further sheets; names too long or already taken
+    end in a number.
+
     The file is written under a temporary name in the same folder and renamed
     into place, so readers never see a partial workbook.
     """
-    for name, frame in sheets:
-        if len(frame) + 1 > MAX_SHEET_ROWS:
-            raise ValueError(f"sheet {name!r} has {len(frame)} rows; a sheet holds at most {MAX_SHEET_ROWS - 1}")
-    names = [re.sub(r"[\[\]:*?/\\]", "_", n)[:31] for n, _ in sheets]
+    sheets = _fitted(sheets, sheet_rows - 1)
     ct = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
           '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
           '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
           '<Default Extension="xml" ContentType="application/xml"/>'
           '<Override PartName="/xl/workbook.xml" '
           'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+          '<Override PartName="/xl/styles.xml" '
+          'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
           + "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
                     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
                     for i in range(1, len(sheets) + 1)) + "</Types>")
@@ -238,14 +293,21 @@ def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]]) -> None:
                  'Target="xl/workbook.xml"/></Relationships>')
     wb = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
           f'<workbook xmlns="{_NS["m"]}" xmlns:r="{_NS["r"]}"><sheets>'
-          + "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(names, 1))
+          + "".join(f'<sheet name={quoteattr(n)} sheetId="{i}" r:id="rId{i}"/>' for i, (n, _) in enumerate(sheets, 1))
           + "</sheets></workbook>")
     wb_rels = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                f'<Relationships xmlns="{_NS["pr"]}">'
                + "".join(f'<Relationship Id="rId{i}" '
                          'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
                          f'Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1))
+               + '<Relationship Id="rIdStyles" '
+                 'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/>'
                + "</Relationships>")
+    # style 0 is plain, 1 a date, 2 a date with its time
+    styles = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><styleSheet xmlns="{_NS["m"]}">'
+              '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+              '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
+              '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>')
     folder = os.path.dirname(path) or "."
     os.makedirs(folder, exist_ok=True)
     tmp = os.path.join(folder, f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
@@ -254,33 +316,42 @@ def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]]) -> None:
         zf.writestr("_rels/.rels", root_rels)
         zf.writestr("xl/workbook.xml", wb)
         zf.writestr("xl/_rels/workbook.xml.rels", wb_rels)
+        zf.writestr("xl/styles.xml", styles)
         for i, (_, frame) in enumerate(sheets, 1):
             zf.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(frame))
     os.replace(tmp, path)
+    return [(name, len(frame)) for name, frame in sheets]
+
+
+def _file_part(key: str) -> str:
+    """The key as part of a file name; signs that file systems refuse are written as %XX, so two keys never meet."""
+    return re.sub(r'[%/\\:*?"<>|\x00-\x1f]', lambda m: f"%{ord(m.group()):02X}", key)
 
 
 def workbook_sink(df: DataFrame, folder: str, file_key: str, sheet_key: str, file_name: str = "{key}.xlsx",
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, apart: str | None = None) -> DataFrame:
     """Write one workbook per ``file_key`` value with one sheet per ``sheet_key`` value.
 
+    Rows that differ in the column ``apart``, which is not written, get sheets of their own.
+
     Runs as a grouped map: each task writes the workbooks of its keys straight
     to ``folder`` (shared storage) and returns a manifest row per sheet:
     file key, sheet name, data rows and file name.
     """
-    cols = [c for c in df.columns if c not in (file_key,)]
+    cols = [c for c in df.columns if c not in (file_key, apart)]
     manifest = f"{file_key} string, sheet_name string, row_count long, file_name string"
     sort_cols = order or []
 
     def write(frame: pd.DataFrame) -> pd.DataFrame:
         key = str(frame[file_key].iloc[0])
-        name = file_name.format(key=re.sub(r"[^A-Za-z0-9_.-]+", "_", key))
+        name = file_name.format(key=_file_part(key))
         sheets = []
-        for sheet, part in frame.groupby(sheet_key, sort=True):
+        for (sheet, *_), part in frame.groupby([sheet_key, apart] if apart else [sheet_key], sort=True):
             part = part.sort_values(sort_cols) if sort_cols else part
             sheets.append((str(sheet), part[cols].reset_index(drop=True)))
-        write_workbook(os.path.join(folder.replace("file:", ""), name), sheets)
-        return pd.DataFrame({file_key: key, "sheet_name": [s for s, _ in sheets],
-                             "row_count": [len(p) for _, p in sheets], "file_name": name})
+        written = write_workbook(os.path.join(folder.replace("file:", ""), name), sheets)
+        return pd.DataFrame({file_key: key, "sheet_name": [s for s, _ in written],
+                             "row_count": [n for _, n in written], "file_name": name})
 
     ship_package(df.sparkSession)
     return df.groupBy(file_key).applyInPandas(write, manifest)
