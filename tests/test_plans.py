@@ -58,7 +58,7 @@ def test_group_values_join_by_key_so_that_hot_groups_can_be_split(spark, small):
 
 
 def test_gap_filling_adds_no_shuffle_to_the_series(spark, small):
-    series = _plan(spark, small, "forecast", "district_daily_deaths")
+    series = _plan(spark, small, "forecast", "_district_series")
     filled = _plan(spark, small, "districts", "district_series_gaps_filled")
     assert filled.count("Exchange hashpartitioning") == series.count("Exchange hashpartitioning")
 
