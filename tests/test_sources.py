@@ -79,6 +79,7 @@ def test_dates_in_workbooks(spark, tmp_path):
     assert grid[1] == [days[0], datetime.datetime(2026, 1, 1, 6, 30), 46023]
     got = workbook_scan(spark, str(tmp_path), "day date, at timestamp_ntz, n long").orderBy("sheet_row").collect()
     assert [r.day for r in got] == days and got[0]["at"] == datetime.datetime(2026, 1, 1, 6, 30)
+    assert workbook_scan(spark, str(tmp_path), "n date").orderBy("sheet_row").first().n == days[0]
 
 
 def test_sheet_names_stay_apart_and_long_tables_go_on(tmp_path):

@@ -22,7 +22,7 @@ from xml.sax.saxutils import escape, quoteattr
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from tidemark.session import ship_package
 
@@ -148,6 +148,9 @@ def _typed_frame(grid: list[list[object]], schema: StructType) -> pd.DataFrame:
     for field in schema.fields:
         idx = header.index(field.name) if field.name in header else None
         values = [row[idx] if idx is not None and idx < len(row) else None for row in body]
+        if field.dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
+            # plain numbers in a column of dates are serial day numbers without a date format
+            values = [_moment(v, False) if type(v) in (int, float) and 1 <= v < 2_958_466 else v for v in values]
         out[field.name] = pd.Series(values, dtype=object)
     return pd.DataFrame(out)
 
@@ -161,7 +164,6 @@ def workbook_scan(spark: SparkSession, folder: str, schema: str, sheet: str | No
     Files without that sheet, or unreadable files, give one row with an error.
     """
     target = _parse_datatype_string(schema)
-    text_schema = StructType([StructField(f.name, StringType()) for f in target.fields])
     out_schema = f"path string, sheet_row long, error string, {', '.join(f'`{f.name}` string' for f in target)}"
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +171,7 @@ def workbook_scan(spark: SparkSession, folder: str, schema: str, sheet: str | No
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     grid, _ = read_sheet(bytes(content), sheet)
-                    frame = _typed_frame(grid, text_schema).astype(object)
+                    frame = _typed_frame(grid, target).astype(object)
                     frame = frame.map(lambda v: None if v is None else (str(v) if not isinstance(v, bool)
                                                                         else str(v).lower()))
                     frame.insert(0, "error", None)
