@@ -14,9 +14,24 @@ from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids``; a missing id counts as one."""
-    return docs.join(ids.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def _marked(docs: DataFrame) -> DataFrame:
+    """Id, text, and what tells rows with the same id apart: the text's hash and length."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+
+
+def _one_per_group(docs: DataFrame, found: DataFrame, group: str) -> DataFrame:
+    """One row of ``docs`` for each ``group`` of the marked rows in ``found``: the one with the longest text."""
+    alike = found.groupBy(group, "doc_id", "hash", "chars").agg(F.count(F.lit(1)).alias("copies"))
+    best = F.min(F.struct((-F.col("chars")).alias("order"), "hash", "doc_id", "copies")).alias("best")
+    folder = scratch_path(docs.sparkSession, "kept")
+    alike.groupBy(group).agg(best).select(
+        F.col("best.doc_id").alias("kept_id"), F.col("best.hash").alias("kept_hash"), "best.copies").write.parquet(folder)
+    kept = docs.sparkSession.read.parquet(folder)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    match = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    once = rows.join(kept.where("copies = 1"), match, "left_semi")
+    repeated = rows.join(kept.where("copies > 1"), match, "left_semi").dropDuplicates(["id", "hash"])
+    return once.union(repeated).select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,26 +40,31 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of documents that differ only in white space. Rows that share id and text can't be told apart: both stay."""
-    return _with_ids(docs, exact_duplicates.duplicate_groups(docs).where("doc_id <=> keep_id"))
+    """Keep the longest of documents that differ only in white space, then the one with the smallest id; of repeated rows one stays."""
+    found = exact_duplicates.duplicate_groups(_marked(docs), carry=("hash", "chars"))
+    return _one_per_group(docs, found.where("doc_id <=> keep_id"), "digest")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates; a document without an id stays only if its group has none."""
-    return _with_ids(docs, simhash.near_duplicates(docs, shingle=3, radius=3).where("doc_id <=> component_id"))
+    """Keep the document with the smallest id of every group of near duplicates; one without an id stays only if its group has none."""
+    found = simhash.near_duplicates(_marked(docs), shingle=3, radius=3, carry=("hash", "chars"))
+    return _one_per_group(docs, found.where("doc_id <=> component_id"), "component")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, once for each time that the mix takes them.
 
     The one document in which a source's demand ends is passed on whole if at
-    least half of its words are wanted, and left out otherwise.
+    least half of its words are wanted, and left out otherwise. Repeated rows
+    are taken at the same times.
     """
     size = F.coalesce(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")), F.lit(0)).cast("long")
-    plan = mixing.plan_mix(docs.select("doc_id", "source", size.alias("size")))
+    plan = mixing.plan_mix(docs.select("doc_id", "source", F.xxhash64("text").alias("hash"), size.alias("size")))
     wanted = F.filter("passes", lambda p: p["words"] * 2 >= F.col("size"))
-    plan = plan.select(F.col("doc_id").alias("_id"), F.transform(wanted, lambda p: p["time"]).alias("_times")).dropDuplicates(["_id"])
-    mixed = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
+    keys = [F.col(c).alias(f"_of_{c}") for c in ("doc_id", "source", "hash")]
+    plan = plan.groupBy(*keys).agg(F.min(F.transform(wanted, lambda p: p["time"])).alias("_times"))
+    match = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ("doc_id", "source")]
+    mixed = docs.join(plan, [*match, F.xxhash64("text") == F.col("_of_hash")])
     return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("_times").alias("_time")).orderBy("_time", "doc_id").drop("_time")
 
 

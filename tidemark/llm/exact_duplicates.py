@@ -106,8 +106,8 @@ class Chains:
         return found
 
 
-def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``keep_id``, ``group_size`` and ``digest`` (SHA-256 of the solid text).
+def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``digest`` (SHA-256 of the solid text) and the columns ``carry``.
 
     Texts are equal if the same bytes remain once white space is removed. The
     row with the longest original text stays, then the one with the smallest
@@ -117,7 +117,9 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     ship_package(spark)
     folder = scratch_path(spark, "exact-index")
-    entry = docs.select(F.col(id).alias("id"), F.arrow_udf(_hashed, HASHED)(F.col(text)).alias("e")).select("id", "e.*")
+    carried = [f"carried_{k}" for k in range(len(carry))]
+    entry = docs.select(F.col(id).alias("id"), *[F.col(f"`{c}`").alias(own) for c, own in zip(carry, carried)],
+                        F.arrow_udf(_hashed, HASHED)(F.col(text)).alias("e")).select("id", *carried, "e.*")
     entry.withColumn("size", F.length("packed")).write.option("compression", "none").parquet(folder)
     index = spark.read.parquet(folder)
     directory = build_directory(index)
@@ -157,5 +159,5 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     groups = sent.repartition(F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(owned, schema)
     groups = groups.select(F.col("digest").alias("_digest"), F.col("id").alias("keep_id"), F.col("copies").alias("group_size"))
     # many rows may share one digest, but only one row of the groups has it: a join that adaptive execution can split
-    joined = index.select("id", "digest").join(groups, F.col("digest") == F.col("_digest"))
-    return joined.select(F.col("id").alias(id), "keep_id", "group_size", "digest")
+    joined = index.select("id", "digest", *carried).join(groups, F.col("digest") == F.col("_digest"))
+    return joined.select(F.col("id").alias(id), "keep_id", "group_size", "digest", *[F.col(own).alias(c) for c, own in zip(carry, carried)])

@@ -118,25 +118,30 @@ def near_links(prints: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``fingerprint`` (long) and ``component_id``.
-
-    ``component_id`` is the smallest id reachable over fingerprints that differ
-    in at most ``radius`` bits, the row's own included. Null, empty and
-    wordless texts have fingerprint zero and are linked like any other. Ids
-    are whole numbers; rows without one take the component of the rows with
-    the same fingerprint, or null if none of those has an id. Repeated rows
-    stay; other columns are not read.
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id: str = "doc_id", text: str = "text",
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``: its id, ``fingerprint``, ``component`` (both long), ``component_id`` and the columns ``carry``.
+
+    ``component`` is the same for all rows that hang together over fingerprints
+    that differ in at most ``radius`` bits, and ``component_id`` the smallest
+    id among them, null if none has one. Null, empty and wordless texts have
+    fingerprint zero and are linked like any other. Ids are whole numbers; two
+    components may share a ``component_id`` only if texts share an id. Repeated
+    rows stay; columns not named are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = scratch_path(spark, "fingerprints")
-    docs.select(F.col(id).cast("long").alias("id"), fingerprint(F.col(text), shingle).alias("print")).write.parquet(folder)
+    carried = [f"carried_{k}" for k in range(len(carry))]
+    docs.select(F.col(id).cast("long").alias("id"), fingerprint(F.col(text), shingle).alias("print"),
+                *[F.col(f"`{c}`").alias(own) for c, own in zip(carry, carried)]).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    prints = rows.where("id IS NOT NULL").groupBy("print").agg(F.min("id").alias("id"))
-    roots = smallest_reachable(near_links(prints, radius))
-    # a component's smallest id stands for its own fingerprint, so the smallest representative is the smallest id
-    found = prints.join(roots, F.col("id") == F.col("node"), "left").select(
-        F.col("print").alias("_print"), F.coalesce("root", "id").alias("component_id"))
+    prints = rows.groupBy("print").agg(F.min("id").alias("smallest"))
+    roots = smallest_reachable(near_links(prints.select(F.col("print").alias("id"), "print"), radius))
+    found = prints.join(roots, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("_print"), F.coalesce("root", "print").alias("component"), "smallest")
+    ids = found.groupBy(F.col("component").alias("_component")).agg(F.min("smallest").alias("component_id"))
+    found = found.join(ids, F.col("component") == F.col("_component")).select("_print", "component", "component_id")
     joined = rows.join(found, F.col("print") == F.col("_print"), "left")
-    return joined.select(F.col("id").alias(id), F.col("print").alias("fingerprint"), "component_id")
+    return joined.select(F.col("id").alias(id), F.col("print").alias("fingerprint"), "component", "component_id",
+                         *[F.col(own).alias(c) for c, own in zip(carry, carried)])
