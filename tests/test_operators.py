@@ -87,6 +87,19 @@ def test_running_records_and_sortedness(spark):
         assert srt[k] == all(a[2] <= b[2] for a, b in zip(keyed, keyed[1:]))
 
 
+def test_falling_records(spark):
+    rows = _rand_rows(10)
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = [F.col("day"), F.col("id")]
+    found = {r.id for r in running_records(df, ["k"], "day", order, "t", falling=True).where("is_record").collect()}
+    want, least = set(), {}
+    for k, _, t, _, i in sorted(rows, key=lambda r: (r[1], r[4])):
+        if t < least.get(k, t):
+            want.add(i)
+        least[k] = min(t, least.get(k, t))
+    assert want and found == want
+
+
 def test_positions(spark):
     rows = _rand_rows(9, n=500)
     df = spark.createDataFrame(rows, SCHEMA)
