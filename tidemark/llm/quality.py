@@ -9,6 +9,11 @@ the bucket of its size, so a sketch is a table of counts and sketches merge by
 adding. Any order of merging gives the same counts, hence the same thresholds
 in every run. A source with few texts uses its language's merged sketch, and a
 small language that of the whole corpus. All work is built-in functions.
+
+Junk must not widen the bounds that are to reject it. Equal texts of a source
+count once, so a text copied many times weighs no more than any other. And once
+junk makes up more than a quarter of a group, the quartile on its side is junk
+too; the quartile on the other side isn't, and limits how far off it may lie.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ LEAST_TEXTS = 100
 REACH = 8.0
 #: ... where that distance counts as this much at least.
 LEAST_SPREAD = {"word_length": 0.2, "symbols_per_word": 0.03, "duplicate_line_share": 0.07}
+#: One quartile may lie this many times as far from the median as the other; what lies beyond doesn't widen the bounds.
+MOST_LOPSIDED = 3.0
 
 
 def _repeated_words(ordered: Column) -> Column:
@@ -85,10 +92,15 @@ def _signals() -> dict[str, Column]:
 
 
 def sketches(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and signal, the number of texts in each logarithmic bucket; texts that failed the base rules don't count."""
-    each = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in _signals().items()]))
+    """Per key and signal, the number of texts in each logarithmic bucket.
+
+    Texts that failed the base rules don't count, and those with the same
+    ``_digest`` and keys count once.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), F.col(name).alias("value")) for name in _signals()]))
     bucket = F.when(F.col("_s.value") > 0, F.ceil(F.log("_s.value") / log(BUCKET_RATIO)).cast("int")).otherwise(F.lit(-2**31))
-    rows = scored.where(~F.col("quality.base_failed")).select(*keys, each.alias("_s"))
+    texts = scored.where(~F.col("quality.base_failed")).select(*keys, "_digest", *[value.alias(name) for name, value in _signals().items()])
+    rows = texts.distinct().select(*keys, each.alias("_s"))
     return rows.groupBy(*keys, F.col("_s.signal").alias("signal"), bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("texts"))
 
 
@@ -102,9 +114,13 @@ def _bounds(sketch: DataFrame, keys: list[str]) -> DataFrame:
     low, middle, high = (F.min(F.when(F.col("_upto") >= F.col("_all") * share, value)) for share in (0.25, 0.5, 0.75))
     found = merged.groupBy(*keys, "signal").agg(F.max("_all").alias("texts"), low.alias("_low"), middle.alias("_middle"), high.alias("_high"))
     least = reduce(lambda rest, x: F.when(F.col("signal") == x[0], x[1]).otherwise(rest), LEAST_SPREAD.items(), F.lit(0.0))
+    below, above = F.col("_middle") - F.col("_low"), F.col("_high") - F.col("_middle")
+    # few symbols or repeated lines are no fault, however many texts of the group have more
+    down = F.when(F.col("signal") == "word_length", F.least(below, MOST_LOPSIDED * above)).otherwise(below)
+    up = F.least(above, MOST_LOPSIDED * below)
     return found.select(*keys, "signal", "texts",
-                        (F.col("_middle") - REACH * F.greatest(F.col("_middle") - F.col("_low"), least)).alias("least"),
-                        (F.col("_middle") + REACH * F.greatest(F.col("_high") - F.col("_middle"), least)).alias("most"))
+                        (F.col("_middle") - REACH * F.greatest(down, least)).alias("least"),
+                        (F.col("_middle") + REACH * F.greatest(up, least)).alias("most"))
 
 
 def thresholds(sketch: DataFrame, language: str, source: str) -> DataFrame:
@@ -132,7 +148,8 @@ def judge(docs: DataFrame, text: str = "text", language: str = "lang", source: s
     """
     spark = docs.sparkSession
     carry = [c for c in (carry or docs.columns) if c.lower() not in ("quality", "kept")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in carry], F.col(text).alias("_text"), F.col(language).alias("_language"), F.col(source).alias("_source"))
+    rows = docs.select(*[F.col(f"`{c}`") for c in carry], F.col(text).alias("_text"), F.col(language).alias("_language"), F.col(source).alias("_source"),
+                       F.xxhash64(text).alias("_digest"))
     folder = scratch_path(spark, "quality")
     with_signals(rows, "_text").drop("_text").write.option("compression", "zstd").parquet(folder)
     scored = spark.read.parquet(folder)
