@@ -5,9 +5,11 @@ long unbroken run of characters gets the alphabet of the encoding it seems to
 be in, and three tests: how evenly the alphabet is used (chi-squared), how
 often letters, capitals and digits take turns (runs), and whether a character
 predicts the next one (serial correlation). They are combined into the chance
-that ordinary text looks so random. As a large corpus holds many long runs,
-the accepted chance follows from all of them: per band of lengths, the expected
-share of false finds stays below a limit. All work is built-in functions.
+that an ordinary run of the same encoding looks so random: numbers hold few
+letters and names in capitals few digits, so keys in a small alphabet stand out
+among their like. As a large corpus holds many long runs, the accepted chance
+follows from all of them: per encoding and band of lengths, the expected share
+of false finds stays below a limit. All work is built-in functions.
 """
 
 from __future__ import annotations
@@ -26,14 +28,18 @@ HEX = "[0-9a-f]{16,}"
 LEAST_ASSIGNED = 12
 LONG_RUN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
-#: Encodings by their characters, the narrowest first, and the size of their alphabets.
-ENCODINGS = (("[0-9a-fA-F]*", 16), ("[A-Z2-7=]*", 32), ("[0-9a-z]*", 36), ("[0-9A-Za-z]*", 62), (".*", 65))
-#: How often two characters of ordinary text are the same, and how often their kind changes from one to the next.
-TEXT_COINCIDENCE, TEXT_CHANGE = 0.065, 0.15
+#: What joins the parts of a key, as in a UUID, or fills up its end.
+JOINTS = "[-_=]"
+#: Characters besides joints that a random run needs.
+LEAST_RANDOM = 16
+#: Encodings by their characters, the narrowest first, with the size of their alphabets. Then, for ordinary runs in
+#: these characters: how often two characters are the same, and how often their kind changes from one to the next.
+ENCODINGS = (("[0-9a-fA-F]*", 16, 0.1, 0.03), ("[A-Z2-7]*", 32, 0.065, 0.02), ("[0-9a-z]*", 36, 0.065, 0.05),
+             ("[0-9A-Za-z]*", 62, 0.065, 0.15), (".*", 64, 0.065, 0.15))
 #: Strings that lie this many deviations from uniform use or from independence are not random.
 NOT_RANDOM = 4.0
 FALSE_FINDS = 0.01
-#: Upper ends of the length bands in which false finds are held down.
+#: Upper ends of the length bands in which, for each encoding, false finds are held down.
 BANDS = (24, 32, 48, 64, 128)
 #: Chances are counted by tenths of their negative decimal logarithm.
 STEPS = 10
@@ -69,11 +75,19 @@ def known_secrets(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def randomness(run: Column) -> Column:
-    """-log10 of the chance that a run of ordinary text looks as random as this one; 0 if the run isn't random."""
+def encoding(run: Column) -> Column:
+    """The place in ``ENCODINGS`` of the narrowest encoding that has all characters of the run."""
+    return reduce(lambda rest, k: F.when(run.rlike(f"^{ENCODINGS[k][0]}$"), k).otherwise(rest), reversed(range(len(ENCODINGS) - 1)), F.lit(len(ENCODINGS) - 1))
+
+
+def randomness(run: Column, code: Column) -> Column:
+    """-log10 of the chance that an ordinary run of encoding ``code`` looks as random as this one; 0 if the run isn't random.
+
+    ``run`` comes without joints.
+    """
     n = F.length(run).cast("double")
     characters = F.split(run, "")
-    alphabet = reduce(lambda rest, x: F.when(run.rlike(f"^{x[0]}$"), float(x[1])).otherwise(rest), reversed(ENCODINGS), F.lit(1.0))
+    alphabet, coincidence, change = (F.get(F.array(*[F.lit(float(x[k])) for x in ENCODINGS]), code) for k in (1, 2, 3))
     squares = F.aggregate(F.array_distinct(characters), F.lit(0.0),
                           lambda total, c: total + F.pow(n - F.length(F.replace(run, c, F.lit(""))), F.lit(2.0)))
     uneven = (squares * alphabet / n - n - (alphabet - 1)) / F.sqrt(2 * (alphabet - 1))
@@ -86,16 +100,20 @@ def randomness(run: Column) -> Column:
     covariance = F.aggregate(products, F.lit(0.0), lambda t, c: t + c) - mean * (2 * total - ends) + (n - 1) * mean * mean
     serial = F.try_divide(covariance, power - total * mean) * F.sqrt(n)
 
-    pairs = n * (n - 1) / 2 * TEXT_COINCIDENCE
+    pairs = n * (n - 1) / 2 * coincidence
     even = (pairs - (squares - n) / 2) / F.sqrt(pairs)
     kinds = reduce(lambda rest, x: F.regexp_replace(rest, *x), (("[a-z]", "a"), ("[A-Z]", "A"), ("[0-9]", "0"), ("[^aA0]", "-")), run)
     turns = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
-    lively = (turns - (n - 1) * TEXT_CHANGE) / F.sqrt((n - 1) * TEXT_CHANGE * (1 - TEXT_CHANGE))
+    # changes are rare in ordinary runs, where the root of the deviance is closer to normal than the plain deviation
+    share = turns / (n - 1)
+    part = lambda seen, usual: F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0.0)
+    deviance = 2 * (n - 1) * (part(share, change) + part(1 - share, 1 - change))
+    lively = F.signum(share - change) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
 
     z = F.greatest((even + lively) / sqrt(2), F.lit(0.0))
     tail = (z * z / 2 + log(sqrt(2 * pi)) + F.log((z + F.sqrt(z * z + 4)) / 2)) / log(10)
     random = (uneven < NOT_RANDOM) & (F.abs(serial) < NOT_RANDOM)
-    return F.when(random, tail).otherwise(F.lit(0.0))
+    return F.when(n < LEAST_RANDOM, 0.0).when(random, tail).otherwise(0.0)
 
 
 def _band(length: Column) -> Column:
@@ -103,10 +121,10 @@ def _band(length: Column) -> Column:
 
 
 def accepted_steps(runs: DataFrame) -> dict[int, int]:
-    """Per length band, the least ``step`` (tenths of -log10) at which false finds stay below their share.
+    """Per encoding and length band, the least ``step`` (tenths of -log10) at which false finds stay below their share.
 
-    ``runs`` has one row per run with its ``band`` and ``step``. The result has
-    one entry per band at most.
+    ``runs`` has one row per run with its ``band``, which stands for both, and
+    its ``step``. The result has one entry per band at most.
     """
     counts = runs.groupBy("band", "step").agg(F.count(F.lit(1)).alias("runs"))
     over = Window.partitionBy("band").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -128,9 +146,14 @@ def find_secrets(docs: DataFrame, text: str = "text", carry: list[str] | None =
     """
     carry = [F.col(f"`{c}`") for c in (carry or docs.columns) if c.lower() != "secrets"]
     content = F.coalesce(F.col(text), F.lit(""))
+    # one step after the other, as a function over an array works its terms out wherever they are named
     runs = F.transform(spans(content, LONG_RUN), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), _band(s["end"] - s["start"]).alias("band"),
-        F.floor(randomness(s["hit"]) * STEPS).cast("int").alias("step")))
+        s["start"].alias("start"), s["end"].alias("end"), F.regexp_replace(s["hit"], JOINTS, "").alias("run")))
+    runs = F.transform(runs, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["run"].alias("run"), encoding(s["run"]).alias("code")))
+    runs = F.transform(runs, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), (s["code"] * (len(BANDS) + 1) + _band(s["end"] - s["start"])).alias("band"),
+        F.floor(randomness(s["run"], s["code"]) * STEPS).cast("int").alias("step")))
     folder = scratch_path(docs.sparkSession, "secrets")
     docs.select(*carry, known_secrets(content).alias("_known"), runs.alias("_runs")).write.parquet(folder)
     scanned = docs.sparkSession.read.parquet(folder)
