@@ -5,7 +5,8 @@ document ends and which id it has. Both lists never fall, so each is stored in
 Elias-Fano form: the low bits of every value side by side, and the high bits
 in unary. Finding the k-th value means finding the k-th set bit, for which
 every 512th position is kept. That takes about two bits a document more than
-its low bits, where a table of 64-bit offsets takes 64.
+its low bits, where a table of 64-bit offsets takes 64. Documents without an id
+come first; the header has their number, and the list of ids leaves them out.
 
 Layout, little-endian: ``HEADER``; the ends; the document ids less the first;
 the token ids as 16 or 32 bits; one closing byte. Spark's own writer commits
@@ -28,10 +29,12 @@ from tokenizers import Tokenizer
 from tidemark.llm.byte_level import Memo, Vocabulary, byte_characters, chunks, default_path
 from tidemark.session import ship_package
 
-#: Magic, bytes per id, part, file within the part, documents, ids, first document id, bytes of either list.
-HEADER = "<4sIIIQQqQQ"
-MAGIC = b"TKEF"
+#: Magic, bytes per id, part, file within the part, documents, ids, documents without an id, first document id, bytes of either list.
+HEADER = "<4sIIIQQQqQQ"
+MAGIC = b"TKE2"
 SELECT_EVERY = 512
+#: Characters of the text by which documents with the same id, or none, are dealt out to tasks.
+PREFIX = 32
 #: Bytes of ids after which a new file begins, at the next document.
 FILE_BYTES = 16_000_000
 #: Words, and as many chunks, that a worker remembers beside the file that it builds.
@@ -93,11 +96,11 @@ class EliasFano:
 
 
 def pack_file(part: int, number: int, width: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: list[bytes]) -> bytes:
-    """One file's bytes; ``doc_ids`` must not fall, and ``ids`` holds each document's."""
+    """One file's bytes; ``ids`` holds each document's. ``doc_ids`` must not fall and belong to the last documents; those before have none."""
     first = int(doc_ids[0]) if len(doc_ids) else 0
     ends = EliasFano.of(np.cumsum(lengths)).to_bytes()
     names = EliasFano.of(np.asarray(doc_ids, np.int64).astype(np.uint64) - np.int64(first).astype(np.uint64)).to_bytes()
-    head = struct.pack(HEADER, MAGIC, width, part, number, len(doc_ids), int(lengths.sum()), first, len(ends), len(names))
+    head = struct.pack(HEADER, MAGIC, width, part, number, len(ids), int(lengths.sum()), len(ids) - len(doc_ids), first, len(ends), len(names))
     return b"".join([head, ends, names, *ids])
 
 
@@ -105,7 +108,7 @@ class TokenFile:
     """Read access to one file: ``file[k]`` is the k-th document's ids."""
 
     def __init__(self, data: bytes):
-        magic, self.width, self.part, self.number, self.documents, self.tokens, self._first, ends, names = struct.unpack_from(HEADER, data)
+        magic, self.width, self.part, self.number, self.documents, self.tokens, self.nameless, self._first, ends, names = struct.unpack_from(HEADER, data)
         if magic != MAGIC:
             raise ValueError("not a token file")
         at = struct.calcsize(HEADER)
@@ -117,6 +120,7 @@ class TokenFile:
         return self.ids[self.ends[k - 1] if k else 0:self.ends[k]]
 
     def doc_ids(self) -> np.ndarray:
+        """Ids of all documents but the first ``nameless``, which have none."""
         return self._names.all() + self._first
 
 
@@ -159,8 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
     """Encode all texts and write them to ``folder`` in ascending order of ``id``, each followed by ``end_id``.
 
     Ids must be integers and may repeat; rows with equal ids are ordered by
-    their text. Rows without an id can't be named in a file and raise an error.
-    Null texts count as empty. An empty table gives an empty folder. Other
+    their text. Rows without an id come first. Null texts count as empty. An empty table gives an empty folder. Other
     columns are not read.
     """
     spark = docs.sparkSession
@@ -174,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
         names, ids, size, encoder = [], [], 0, _id_bytes(path, width)
 
         def file() -> pa.RecordBatch:
-            data = pack_file(part, number, width, np.array(names, np.int64), np.array([len(i) // width for i in ids], np.int64), ids)
+            data = pack_file(part, number, width, np.array([n for n in names if n is not None], np.int64), np.array([len(i) // width for i in ids], np.int64), ids)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         for batch in batches:
@@ -188,16 +191,16 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
         if names:
             yield file()
 
-    known = F.coalesce(F.col(id), F.raise_error(F.lit(f"a row has no {id}")).cast("long")).cast("long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(known.alias("id"), F.col(text).alias("text")).repartitionByRange(parts, "id")
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    ordered = rows.repartitionByRange(parts, "id", F.substring("text", 1, PREFIX))
     files = ordered.sortWithinPartitions("id", "text").mapInArrow(pack, "value binary")
     # one row is one file; a cast to string leaves the bytes as they are, and the writer adds the closing byte
     files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: ``id``, ``start`` (ids of all documents before it) and ``ids``, in 32 bits each.
+    """One row per document: ``id`` (null if it has none), ``start`` (ids of all documents before it) and ``ids``, in 32 bits each.
 
     ``start`` adds up the files before the document's own, of which there is one per ``FILE_BYTES``.
     """
@@ -207,14 +210,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for data in batch["content"]:
                 file = TokenFile(data.as_py())
-                names, ends = file.doc_ids(), file.ends.all()
+                names, ends = pa.array(file.doc_ids(), pa.int64()), file.ends.all()
+                names = pa.concat_arrays([pa.nulls(file.nameless, pa.int64()), names])
                 starts = np.r_[0, ends[:-1]]
                 for at in range(0, file.documents, 1000):
                     rows = range(at, min(at + 1000, file.documents))
                     count = len(rows)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(count, file.part), pa.int64()), pa.array(np.full(count, file.number), pa.int64()),
-                         pa.array(names[at:at + count], pa.int64()), pa.array(starts[at:at + count], pa.int64()),
+                         names[at:at + count], pa.array(starts[at:at + count], pa.int64()),
                          pa.array([file[k].astype("<u4").tobytes() for k in rows], pa.binary())],
                         ["part", "number", "id", "local", "ids"])
 
