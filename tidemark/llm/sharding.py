@@ -58,10 +58,12 @@ def assign_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     Shard sizes differ by one row at most. The result depends only on the rows'
     values, ``shards`` and ``seed``. Rows equal in all columns take different
     slots. Nulls are values like any other. Columns named ``shard`` or
-    ``slot`` are replaced; ``start`` must not be among the columns.
+    ``slot`` are replaced.
     """
     kept = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")])
     place = permuted(F.col("start"), kept.count(), seed)
-    placed = laid_end_to_end(kept, seed=seed).withColumn("start", place)
-    return placed.select(*[F.col(f"`{c}`") for c in kept.columns], F.pmod("start", F.lit(shards)).cast("int").alias("shard"),
+    # numbered names can't clash with those of the columns added on the way
+    numbered = kept.toDF(*[f"c{k}" for k in range(len(kept.columns))])
+    placed = laid_end_to_end(numbered, seed=seed).withColumn("start", place)
+    return placed.select(*[F.col(f"c{k}").alias(c) for k, c in enumerate(kept.columns)], F.pmod("start", F.lit(shards)).cast("int").alias("shard"),
                          F.call_function("div", F.col("start"), F.lit(shards).cast("long")).alias("slot"))
