@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_duplicates, mixing, quality, repeated_passages, secret_scan, sharding, simhash, token_counts, token_files
+from tidemark.llm import bpe, exact_duplicates, mixing, quality, quality_model, repeated_passages, secret_scan, sharding, simhash, token_counts, token_files
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
@@ -92,3 +92,12 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How good every document is, by a model learnt from the labelled ones; a third of the ids is held out to judge the model by."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = quality_model.learn_quality(docs, read_table(spark, base, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
