@@ -190,7 +190,8 @@ def write_manifest(docs: DataFrame, folder: str, fields: list[str] | None = None
     ship_package(docs.sparkSession)
     column = lambda name: F.col(f"`{name}`")
     rows = docs.select(column(group).cast("string").alias("tree"), column(id).alias("id"), leaf_digest(*map(column, fields or docs.columns)).alias("digest"))
-    _grow(rows, f"{folder}/groups", height).write.parquet(f"{folder}/subroots")
+    rows.write.parquet(f"{folder}/digests")  # the sort by ranges reads its input twice; the texts are read once
+    _grow(docs.sparkSession.read.parquet(f"{folder}/digests"), f"{folder}/groups", height).write.parquet(f"{folder}/subroots")
     subroots = docs.sparkSession.read.parquet(f"{folder}/subroots")
     top = _grow(subroots.select(F.lit(None).cast("string").alias("tree"), F.col("tree").alias("id"), "digest"), f"{folder}/top", height)
     root = top.first()  # the only row, if there are leaves
