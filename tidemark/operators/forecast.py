@@ -43,7 +43,7 @@ def gram_basis(x: Column, n: Column, degree: int = MAX_DEGREE) -> list[Column]:
     return basis[: degree + 1]
 
 
-def _basis_columns(x: Column, n: Column, prefix: str) -> dict[str, Column]:
+def basis_columns(x: Column, n: Column, prefix: str) -> dict[str, Column]:
     return {f"{prefix}{k}": col for k, col in enumerate(gram_basis(x, n))}
 
 
@@ -59,7 +59,7 @@ def _window_coefficients(y: Column, prefix: str, mask: Column | None, by: Window
     return cols
 
 
-def _fit_value(coef: str, basis: str, degree: Column | int) -> Column:
+def fit_value(coef: str, basis: str, degree: Column | int) -> Column:
     """``sum over k <= degree of coef_k * basis_k`` from columns already in scope."""
     deg = degree if isinstance(degree, Column) else F.lit(degree)
     total = F.col(f"{coef}0") * F.col(f"{basis}0") + F.col(f"{coef}1") * F.col(f"{basis}1")
@@ -140,14 +140,26 @@ def trend_fits(series: DataFrame, key: str, degrees=CANDIDATE_DEGREES, min_rows:
     """
     by = Window.partitionBy(key)
     s = with_series_length(series, key).where(F.col("n") >= min_rows)
-    s = s.withColumns(_basis_columns(F.col("position"), F.col("n"), "_v"))
+    s = s.withColumns(basis_columns(F.col("position"), F.col("n"), "_v"))
     s = s.withColumns(_window_coefficients(F.col("daily"), "_v", None, by, "_c"))
-    fits = s.withColumns({f"_fit{d}": _fit_value("_c", "_v", d) for d in degrees})
+    fits = s.withColumns({f"_fit{d}": fit_value("_c", "_v", d) for d in degrees})
     deg = F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.col(f"_fit{d}").alias("f")) for d in degrees]))
     out = fits.select(key, "position", deg.alias("_e"))
     return out.select(key, F.col("_e.d").cast("int").alias("degree"), "position", F.col("_e.f").alias("fitted"))
 
 
+def holdout_error(predicted: Column, actual: Column, i: Column) -> Column:
+    """What test row ``i`` (from 1) adds to a degree's score: its relative error in percent, twice that from row 5 on."""
+    relative = F.try_divide(F.lit(100.0) * (predicted - actual).cast("double"), actual.cast("double"))
+    error = F.when(actual == 0, F.lit(0)).otherwise(F.bround(relative, 0)).cast("long")
+    return F.when(i >= 1, F.when(i <= 4, F.lit(1)).otherwise(F.lit(2)) * F.abs(error))
+
+
+def best_degree(scores: dict[int, Column]) -> Column:
+    """The lowest score with its degree; the lowest degree breaks ties."""
+    return F.least(*[F.struct(score.alias("score"), F.lit(d).alias("degree")) for d, score in scores.items()])
+
+
 def _scored(series: DataFrame, key: str, holdout: int, min_rows: int, degrees) -> DataFrame:
     """Series rows of long-enough keys with the holdout score of every degree and the choice.
 
@@ -156,21 +168,12 @@ def _scored(series: DataFrame, key: str, holdout: int, min_rows: int, degrees) -
     by = Window.partitionBy(key)
     s = with_series_length(series, key).where(F.col("n") >= min_rows)
     train_n = F.col("n") - F.lit(holdout)
-    s = s.withColumns(_basis_columns(F.col("position"), train_n, "_q"))
+    s = s.withColumns(basis_columns(F.col("position"), train_n, "_q"))
     s = s.withColumns(_window_coefficients(F.col("daily"), "_q", F.col("position") <= train_n, by, "_t"))
     i = F.col("position") - train_n
-    weight = F.when(i <= 4, F.lit(1)).otherwise(F.lit(2))
-    y = F.col("daily")
-    errors = {}
-    for d in degrees:
-        p = round_forecast(_fit_value("_t", "_q", d))
-        rel = F.try_divide(F.lit(100.0) * (p - y).cast("double"), y.cast("double"))
-        e = F.when(y == 0, F.lit(0)).otherwise(F.bround(rel, 0)).cast("long")
-        errors[f"_err{d}"] = F.when(i >= 1, weight * F.abs(e))
-    s = s.withColumns(errors)
+    s = s.withColumns({f"_err{d}": holdout_error(round_forecast(fit_value("_t", "_q", d)), F.col("daily"), i) for d in degrees})
     s = s.withColumns({f"_score{d}": F.sum(f"_err{d}").over(by).cast("long") for d in degrees})
-    best = F.least(*[F.struct(F.col(f"_score{d}").alias("score"), F.lit(d).alias("degree")) for d in degrees])
-    return s.withColumn("_best", best).withColumns(
+    return s.withColumn("_best", best_degree({d: F.col(f"_score{d}") for d in degrees})).withColumns(
         {"degree": F.col("_best.degree").cast("int"), "score": F.col("_best.score").cast("long")})
 
 
@@ -188,12 +191,12 @@ def choose_degree(series: DataFrame, key: str, holdout: int = HOLDOUT, min_rows:
     return s.where(F.col("position") == F.col("n")).select(key, "n", "degree", "score")
 
 
-def _residual_sd(sum_sq: Column) -> Column:
+def residual_sd(sum_sq: Column) -> Column:
     """``floor(sqrt(sum of squared residuals / 6))``: residuals are not centred."""
     return F.floor(F.sqrt(sum_sq / F.lit(6.0))).cast("long")
 
 
-def _bands(pred: Column, spread: Column, clip: bool) -> dict[str, Column]:
+def error_bands(pred: Column, spread: Column, clip: bool) -> dict[str, Column]:
     out = {}
     for k in BAND_WIDTHS:
         lo = pred - F.lit(k) * spread
@@ -217,17 +220,17 @@ def fitted_series(series: DataFrame, key: str, min_rows: int = MIN_ROWS, holdout
     """
     by = Window.partitionBy(key)
     s = _scored(series, key, holdout, min_rows, CANDIDATE_DEGREES)
-    s = s.withColumns(_basis_columns(F.col("position"), F.col("n"), "_v"))
+    s = s.withColumns(basis_columns(F.col("position"), F.col("n"), "_v"))
     s = s.withColumns(_window_coefficients(F.col("daily"), "_v", None, by, "_c"))
-    s = s.withColumn("_r", round_forecast(_fit_value("_c", "_v", F.col("degree"))))
+    s = s.withColumn("_r", round_forecast(fit_value("_c", "_v", F.col("degree"))))
     s = s.withColumn("predicted", F.greatest(F.lit(0).cast("long"), F.col("_r")))
     tail_sq = F.when(F.col("position") > F.col("n") - F.lit(holdout),
                      F.pow((F.col("daily") - F.col("_r")).cast("double"), 2))
     trailing = Window.partitionBy(key).orderBy("position").rowsBetween(-7, -1)
     sq = F.pow((F.col("daily") - F.col("predicted")).cast("double"), 2)
     return s.withColumns({
-        "s": _residual_sd(F.sum(tail_sq).over(by)),
-        "_s": F.when(F.col("position") >= 8, _residual_sd(F.sum(sq).over(trailing))),
+        "s": residual_sd(F.sum(tail_sq).over(by)),
+        "_s": F.when(F.col("position") >= 8, residual_sd(F.sum(sq).over(trailing))),
     })
 
 
@@ -248,18 +251,18 @@ def forecast_frames(series: DataFrame, key: str, min_rows: int = MIN_ROWS,
     fitted = fitted_series(series, key, min_rows).checkpoint(eager=True)
     history = fitted.select(key, "report_date", "position", F.col("cumulative").alias("actual_cumulative"),
                             F.col("daily").alias("actual_daily"), "predicted",
-                            *[c.alias(name) for name, c in _bands(F.col("predicted"), F.col("_s"), True).items()],
+                            *[c.alias(name) for name, c in error_bands(F.col("predicted"), F.col("_s"), True).items()],
                             "n", "degree")
     last = fitted.where(F.col("position") == F.col("n"))
     model = last.select(key, "n", "degree", "score", F.col("report_date").alias("last_date"), "s")
     steps = last.select(key, "n", "degree", "s", "report_date", *[f"_c{k}" for k in range(MAX_DEGREE + 1)],
                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
     steps = steps.withColumn("position", (F.col("n") + F.col("_step")).cast("long"))
-    steps = steps.withColumns(_basis_columns(F.col("position"), F.col("n"), "_v"))
-    steps = steps.withColumn("predicted", round_forecast(_fit_value("_c", "_v", F.col("degree"))))
+    steps = steps.withColumns(basis_columns(F.col("position"), F.col("n"), "_v"))
+    steps = steps.withColumn("predicted", round_forecast(fit_value("_c", "_v", F.col("degree"))))
     future = steps.select(key, "position", F.date_add("report_date", F.col("_step")).alias("report_date"),
                           "predicted",
-                          *[c.alias(name) for name, c in _bands(F.col("predicted"), F.col("s"), False).items()],
+                          *[c.alias(name) for name, c in error_bands(F.col("predicted"), F.col("s"), False).items()],
                           "n", "degree")
     return model, history, future
 
@@ -299,10 +302,10 @@ def parent_rollup(parent_series: DataFrame, child_predictions: DataFrame, parent
     lo, hi = band_rows
     sq = F.when(F.col("position").between(lo, hi), F.pow((F.col("daily") - F.col("predicted")).cast("double"), 2))
     # a window over the parent (its days plus the horizon) instead of an aggregate joined back
-    out = joined.withColumn("s", _residual_sd(F.sum(sq).over(Window.partitionBy(parent_key))))
+    out = joined.withColumn("s", residual_sd(F.sum(sq).over(Window.partitionBy(parent_key))))
     return out.select(parent_key, "report_date", "position", F.col("cumulative").alias("actual_cumulative"),
                       F.col("daily").alias("actual_daily"), "predicted",
-                      *[c.alias(name) for name, c in _bands(F.col("predicted"), F.col("s"), True).items()], "n")
+                      *[c.alias(name) for name, c in error_bands(F.col("predicted"), F.col("s"), True).items()], "n")
 
 
 def cumulative_bands(rows: DataFrame, keys: list[str]) -> DataFrame:

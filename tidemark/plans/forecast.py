@@ -16,6 +16,7 @@ import datetime
 
 from tidemark.functions.dates import parse_day_month
 from tidemark.operators import forecast as fc
+from tidemark.operators.backtest import backtest
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 from tidemark.sources.workbook import workbook_sink
@@ -218,3 +219,8 @@ def daily_event_forecast(spark: SparkSession, base: str) -> DataFrame:
     events = read_table(spark, base, "events").select("ts", "event_type")
     _, _, future = fc.forecast_frames(event_type_series(events), "event_type")
     return future.select("event_type", "position", F.col("report_date").alias("day"), "predicted", *_BAND_COLS)
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The district forecast replayed every 14 series rows back, scored against the deaths then reported."""
+    return backtest(_district_series(spark, base), "district")
