@@ -8,7 +8,7 @@ over many tasks, and every row finds exactly one group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,33 @@ def group_any(df: DataFrame, keys: list[str], predicate: Column, order: list[str
     first = F.min(F.when(predicate, F.struct(*keys_in_order, F.col(value).alias("_v"))))
     out = df.groupBy(*keys).agg(F.coalesce(F.max(predicate), F.lit(False)).alias(name), first.alias("_f"))
     return out.select(*keys, name, F.col("_f._v").alias(f"first_{value}"))
+
+
+def distribution_stats(df: DataFrame, keys: list[str], value: str, step: int) -> DataFrame:
+    """Per group, the number of ``rows``, the ``total`` and the ``largest`` of a whole-number column, and its exact ``median``.
+
+    Equal values are counted before they travel. Counts by steps of ``step``
+    tell in which step the middle rank lies; only values of that step are then
+    put in order. A group of any size is never gathered: one task sees its
+    steps, or the distinct values of one step. Null values are left out.
+    """
+    column = F.col(value).cast("long")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, column.alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+    counts = counts.withColumn("_step", F.floor(F.col("_value") / step))
+    steps = counts.groupBy(*keys, "_step").agg(F.sum("_count").alias("_held"), F.sum(F.col("_count") * F.col("_value")).alias("_sum"),
+                                               F.max("_value").alias("_top"))
+    group = Window.partitionBy(*keys)
+    rows = F.sum("_held").over(group)
+    steps = steps.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_step").alias("_in"), rows.alias("rows"), F.sum("_sum").over(group).alias("total"),
+                         F.max("_top").over(group).alias("largest"), "_held",
+                         (F.sum("_held").over(group.orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_held")).alias("_before"))
+    # the two middle ranks, which are one for an odd number of rows
+    low, high = F.floor((F.col("rows") + 1) / 2), F.floor(F.col("rows") / 2) + 1
+    middle = steps.where((high > F.col("_before")) & (low <= F.col("_before") + F.col("_held")))
+    alike = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    found = counts.join(middle, [*alike, F.col("_step") == F.col("_in")])
+    inside = Window.partitionBy(*keys, "_step").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumn("_upto", F.col("_before") + F.sum("_count").over(inside))
+    at = lambda rank: F.max(F.when((rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_count")), F.col("_value")))
+    return found.groupBy(*keys).agg(F.max("rows").alias("rows"), F.max("total").alias("total"), F.max("largest").alias("largest"),
+                                    ((at(low) + at(high)) / 2).alias("median"))

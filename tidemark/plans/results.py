@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import parse_day_text, shift_and_spell
 from tidemark.operators.aggregates import crosstab, global_stats, value_counts
 from tidemark.operators.relational import fill_nulls
+from tidemark.operators.sequences import spells
 from tidemark.operators.udfs import apply_per_group as apply_per_group_op
 from tidemark.operators.udfs import fold_by_key as fold_by_key_op
 from tidemark.session import scratch_path
@@ -121,6 +122,28 @@ def apply_per_group(spark: SparkSession, base: str) -> DataFrame:
     return apply_per_group_op(_results(spark, base), ["ser", "result_date"], _day_summary, APPLY_SCHEMA)
 
 
+def service_failure_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Each service's runs of failing days: first and last day, failures, and the day on which it next reported without one.
+
+    A day fails if any of its results is FAIL or ERROR, in any case and with
+    spaces around it. Days without results neither end nor lengthen a run.
+    """
+    result = F.upper(F.trim("result"))
+    days = _results(spark, base).where(result.isin(CROSSTAB_LABELS)).groupBy("ser", "result_date").agg(
+        F.count_if(result.isin("FAIL", "ERROR")).alias("failures"))
+    found = spells(days, ["ser"], "result_date", F.col("failures") > 0, {"failures": "failures"})
+    return found.select("ser", F.col("first").alias("first_day"), F.col("last").alias("last_day"), F.col("rows").alias("failing_days"), "failures",
+                        F.col("follows").alias("recovered_on"))
+
+
+SERVICE_FAILURE_SPELLS_SQL = """
+WITH d AS (SELECT ser, result_date AS day, count(*) FILTER (upper(trim(result, ' ')) IN ('FAIL', 'ERROR')) AS f FROM result_log
+           WHERE upper(trim(result, ' ')) IN ('PASS', 'FAIL', 'SKIP', 'ERROR') GROUP BY 1, 2),
+n AS (SELECT *, lead(day) OVER w AS nxt, row_number() OVER w - row_number() OVER (PARTITION BY ser, f > 0 ORDER BY day) AS island FROM d
+      WINDOW w AS (PARTITION BY ser ORDER BY day))
+SELECT ser, min(day) AS first_day, max(day) AS last_day, count(*) AS failing_days, sum(f)::BIGINT AS failures, arg_max_null(nxt, day) AS recovered_on
+FROM n WHERE f > 0 GROUP BY ser, island
+"""
 RESULT_GLOBAL_STATS_SQL = """
 SELECT count(*) AS rows, count(result_count) AS counted, sum(result_count)::BIGINT AS total,
        min(result_count) AS minimum, max(result_count) AS maximum, avg(result_count)::DOUBLE AS mean

@@ -8,9 +8,11 @@ per-vehicle work is chunked by day: the day of ``start`` leads every order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import microseconds_between
+from tidemark.operators.aggregates import distribution_stats
 from tidemark.operators.sequences import collapse_runs, never_decreasing, running_records
 from tidemark.sources.tables import read_table
 
@@ -79,17 +81,11 @@ def vehicle_stop_tail(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     return ranked.select("vehicleid", F.col("rank_from_end").cast("int"), "stops", "start", "logged_at")
 
 
-def _micros(col: str):
-    """Microseconds of a time without a zone, whatever the session's zone: days first, then the time of day."""
-    minutes = (F.unix_date(F.to_date(col)).cast("long") * 24 + F.hour(col)) * 60 + F.minute(col)
-    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
-
-
 def vehicle_min_stop_gap(spark: SparkSession, base: str) -> DataFrame:
     """The shortest time in seconds between neighbouring stop rows per vehicle and day."""
     rows = _distinct_stops(spark, base, with_null_stops=True)
     w = Window.partitionBy("vehicleid", "day").orderBy("start")
-    gaps = rows.withColumn("_gap", (_micros("start") - F.lag(_micros("start")).over(w)) / F.lit(1e6))
+    gaps = rows.withColumn("_gap", microseconds_between(F.lag("start").over(w), F.col("start")) / F.lit(1e6))
     return gaps.groupBy("vehicleid", "day").agg(F.min("_gap").alias("min_gap_seconds")).where(
         F.col("min_gap_seconds").isNotNull())
 
@@ -97,7 +93,7 @@ def vehicle_min_stop_gap(spark: SparkSession, base: str) -> DataFrame:
 def vehicle_delay_records(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose logging delay beats every earlier delay of the same vehicle."""
     rows = _distinct_stops(spark, base, with_null_stops=True)
-    rows = rows.withColumn("delay_seconds", (_micros("logged_at") - _micros("start")) / F.lit(1e6))
+    rows = rows.withColumn("delay_seconds", microseconds_between(F.col("start"), F.col("logged_at")) / F.lit(1e6))
     order = [F.col("start"), F.col("logged_at"), F.asc_nulls_first("stops")]
     flagged = running_records(rows, ["vehicleid"], "day", order, "delay_seconds")
     return flagged.where("is_record").select("vehicleid", "start", "stops", "delay_seconds")
@@ -151,6 +147,46 @@ def stop_sequence_reverse(spark: SparkSession, base: str) -> DataFrame:
                        "start")
 
 
+def stop_legs(rows: DataFrame) -> DataFrame:
+    """Each drive from one stop to the next of a vehicle's day, with its ``duration`` in microseconds.
+
+    Codes that differ in case or surrounding spaces are one stop. Neighbouring
+    rows at a stop are one visit, so the row before a change of stop is the
+    departure and the row after it the arrival.
+    """
+    coded = rows.where("stops IS NOT NULL").select("vehicleid", "start", F.to_date("start").alias("day"), F.upper(F.trim("stops")).alias("to_stop"))
+    order = Window.partitionBy("vehicleid", "day").orderBy("start", "to_stop")
+    legs = coded.select("to_stop", "start", F.lag("to_stop").over(order).alias("from_stop"), F.lag("start").over(order).alias("_left"))
+    return legs.where("from_stop <> to_stop").select("from_stop", "to_stop", microseconds_between(F.col("_left"), F.col("start")).alias("duration"))
+
+
+def stop_leg_times(spark: SparkSession, base: str) -> DataFrame:
+    """For each leg between two stops, how often the fleet drove it and how long it took: mean, exact median and longest."""
+    stats = distribution_stats(stop_legs(_stops(spark, base)), ["from_stop", "to_stop"], "duration", step=1_000_000)
+    return stats.select("from_stop", "to_stop", F.col("rows").alias("legs"), (F.col("total") / F.col("rows") / 1e6).alias("mean_seconds"),
+                        (F.col("median") / 1e6).alias("median_seconds"), (F.col("largest") / 1e6).alias("longest_seconds"))
+
+
+def route_revisions(rows: DataFrame, keys: list[str], late: Column) -> DataFrame:
+    """Two versions of each group's route: ``known_route`` without its ``late`` rows, and ``final_route`` with them.
+
+    Late rows before the last punctual one were ``inserted`` into the known
+    route, the others ``added`` at its end. All are added if none is punctual.
+    """
+    row = F.struct("start", "stops", "logged_at", late.alias("late"))
+    days = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_all"), F.max(F.when(~late, row)).alias("_last"))
+    stops = lambda part: F.transform(part, lambda s: s["stops"])
+    days = days.withColumn("_late", F.filter("_all", lambda s: s["late"]))
+    inserted = F.size(F.filter("_late", lambda s: s < F.col("_last"))).cast("long")
+    return days.select(*keys, stops(F.filter("_all", lambda s: ~s["late"])).alias("known_route"), stops(F.col("_all")).alias("final_route"),
+                       inserted.alias("inserted"), (F.size("_late") - inserted).alias("added"))
+
+
+def vehicle_route_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How rows logged after their day changed each vehicle's route of that day."""
+    return route_revisions(_distinct_stops(spark, base), ["vehicleid", "day"], F.to_date("logged_at") > F.col("day"))
+
+
 _ROUTE_ROWS = "(SELECT DISTINCT vehicleid, stops, start, logged_at FROM vehicle_stops WHERE stops IS NOT NULL)"
 VEHICLE_ROUTE_SUMMARY_SQL = f"""
 SELECT vehicleid, start::DATE AS day, string_agg(stops, '->' ORDER BY start, stops, logged_at) AS route,
@@ -213,3 +249,19 @@ SELECT vehicleid, start::DATE AS day,
        row_number() OVER (PARTITION BY vehicleid, start::DATE ORDER BY start DESC, stops DESC, logged_at DESC)
          AS pos_from_end, stops, start FROM {_ROUTE_ROWS}
 """
+STOP_LEG_TIMES_SQL = """
+WITH r AS (SELECT vehicleid, start, start::DATE AS day, upper(trim(stops, ' ')) AS code FROM vehicle_stops WHERE stops IS NOT NULL),
+l AS (SELECT code AS to_stop, lag(code) OVER w AS from_stop, epoch_us(start) - epoch_us(lag(start) OVER w) AS us FROM r
+      WINDOW w AS (PARTITION BY vehicleid, day ORDER BY start, code))
+SELECT from_stop, to_stop, count(*) AS legs, sum(us)::DOUBLE / count(*) / 1e6 AS mean_seconds, median(us) / 1e6 AS median_seconds,
+       max(us) / 1e6 AS longest_seconds
+FROM l WHERE from_stop <> to_stop GROUP BY from_stop, to_stop
+"""
+VEHICLE_ROUTE_REVISIONS_SQL = f"""
+WITH r AS (SELECT *, start::DATE AS day, logged_at::DATE > start::DATE AS late,
+                  row_number() OVER (PARTITION BY vehicleid, start::DATE ORDER BY start, stops, logged_at) AS pos FROM {_ROUTE_ROWS}),
+m AS (SELECT *, max(CASE WHEN NOT late THEN pos END) OVER (PARTITION BY vehicleid, day) AS last FROM r)
+SELECT vehicleid, day, coalesce(list(stops ORDER BY pos) FILTER (NOT late), []) AS known_route, list(stops ORDER BY pos) AS final_route,
+       count(*) FILTER (late AND pos < last) AS inserted, count(*) FILTER (late AND pos > coalesce(last, 0)) AS added
+FROM m GROUP BY vehicleid, day
+"""
