@@ -1,6 +1,7 @@
 """Text functions and the forecast against plain Python and NumPy written from their definitions."""
 
 import hashlib
+import json
 
 import numpy as np
 import pytest
@@ -115,12 +116,31 @@ def test_one_json_object_and_nothing_else(spark):
     from tidemark.plans.rules import parse_rule_body
     # made up for the test: deliberately malformed bodies
     cases = {'{"a":[{"x":1}]}': (True, True), ' {"a":[]}\n': (True, True), '{"a":[]}{"b":[]}': (False, False), '{"a":[]} x': (False, False),
-             '[1]': (False, False), '{"G":["{x"]}': (True, False), '{"a":1}': (True, False), '{"a":[{"x":1}': (False, False), "": (False, False)}
+             '{"a":[]},"z":[]': (False, False), '{"a":[]},"text":{"b":[]}': (False, False), '{"a":[]},"closed":true': (False, False), '[1]': (False, False), '{"G":["{x"]}': (True, False), '{"a":1}': (True, False), '{"a":[{"x":1}': (False, False), "": (False, False)}
     df = spark.createDataFrame([(c,) for c in cases], "body string")
     got = df.select("body", is_one_object(df.body).alias("one"), parse_rule_body(df.body)[1].alias("rule")).collect()
     assert {r.body: (r.one, r.rule) for r in got} == cases
 
 
+def test_numbers_keep_their_spelling(spark):
+    from tidemark.functions.json import numbers_as_text
+    from tidemark.plans.employees import body_fields
+    from tidemark.plans.rules import flatten_rules, parse_rule_body
+    # made up for the test: numbers in awkward spellings, and strings that look like numbers and escapes
+    text = '{"a": 1e3, "b":[-51000.50,0],"c":"x \\\\\\" 12, \\"13\\" \\\\","d7":"\\\\","e":{"n":12345678901234567890123}}'
+    seen = json.loads(spark.createDataFrame([(text,)], "t string").select(numbers_as_text(F.col("t"))).first()[0])
+    assert seen == json.loads(text, parse_int=str, parse_float=str)
+    posts = [(1, '{"first":"A","last":"5","pay":51000.50}', "51000.50"), (2, '{"pay":1e3}', "1e3"), (3, '{"pay":"1e3 \\"x\\""}', '1e3 "x"'), (4, '{"pay":1},"z":2', None),
+             (5, '{"pay":{"a":1.50}}', '{"a":1.50}'), (6, '{"pay":52000}', "52000"), (7, '{"pay":null}', None), (8, None, None)]
+    df = spark.createDataFrame([(i, None, b) for i, b, _ in posts], "request_id long, received_at timestamp_ntz, body string")
+    found = {r.request_id: r for r in body_fields(df).collect()}
+    assert {i: found[i].pay_text for i in (1, 2, 3, 4, 6, 7, 8)} == {i: p for i, _, p in posts if i != 5} and found[1].last == "5" and not found[4].parsed
+    rules = spark.createDataFrame([(1, '{"G 1":[{"dst_port":443.0,"id":"7","owner":"a 5","expiry":1e3,"comment":true}]}'), (2, '{"a":[]},"z":[]')], "doc_id long, body string")
+    groups, valid = parse_rule_body(F.col("body"))
+    rows = flatten_rules(rules.select("doc_id", "body", groups.alias("groups"), valid.alias("valid"))).collect()
+    assert [(r.name, r.dst_port, r.id, r.owner, r.expiry, r.comment) for r in rows] == [("G 1", "443.0", "7", "a 5", "1e3", "true")]
+
+
 def test_quadruples_count_parts_without_a_brand(spark, odd):
     import itertools
     from collections import Counter

@@ -19,7 +19,7 @@ from tidemark.operators import forecast as fc
 from tidemark.operators.backtest import backtest
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
-from tidemark.sources.workbook import workbook_sink
+from tidemark.sources.workbook import workbook_scan, workbook_sink
 
 STATE_LABEL_YEAR = 2026
 
@@ -192,6 +192,32 @@ def forecast_workbook_export(spark: SparkSession, base: str) -> DataFrame:
     return export_workbooks(forecast_report(spark, base), scratch_path(spark, "forecast-workbooks"))
 
 
+DISTRICT_SHEET, STATE_SHEET = "District wise Cases", "State wise"
+
+
+def load_forecast_workbooks(spark: SparkSession, folder: str, year: int = STATE_LABEL_YEAR) -> DataFrame:
+    """The district and state sheets of all workbooks in ``folder`` as one table, one row per sheet row.
+
+    A workbook may hold either sheet or both, and a table may go on in further
+    sheets and files. Dates are read as the days they show. A file that can't
+    be read is an error, so that no rows are missed.
+    """
+
+    def rows(sheet: str, schema: str) -> DataFrame:
+        found = workbook_scan(spark, folder, schema, sheet)
+        lacking = F.col("error").startswith("KeyError")  # a workbook without this sheet
+        broken = F.raise_error(F.concat(F.col("path"), F.lit(": "), F.col("error"))).cast("boolean")
+        return found.where(F.when(F.col("error").isNull(), True).when(lacking, False).otherwise(broken))
+
+    districts = rows(DISTRICT_SHEET, "district string, state string, report_date date, deceased long, positive long")
+    states = rows(STATE_SHEET, "state string, row_label string, deceased long")
+    columns = ["level", "series", "state", "report_date", "deceased", "positive"]
+    districts = districts.withColumns({"level": F.lit("district"), "series": F.col("district")}).select(*columns)
+    return districts.unionByName(states.withColumns({
+        "level": F.lit("state"), "series": F.col("state"), "report_date": parse_day_month(F.col("row_label"), year), "positive": F.lit(None).cast("long"),
+    }).select(*columns))
+
+
 # ---------------------------------------------------------------------------
 # event counts through the same forecast
 # ---------------------------------------------------------------------------

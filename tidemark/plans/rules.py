@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
-from tidemark.functions.json import is_one_object
+from tidemark.functions.json import is_one_object, numbers_as_text
 from tidemark.sources.files import csv_sink
 from tidemark.sources.tables import read_table
 
@@ -78,7 +78,8 @@ def flatten_rules(docs: DataFrame, fields: list[str] = RULE_FIELDS) -> DataFrame
     """One row per record of valid documents (an empty group keeps one row of nulls),
     fields looked up by exact name; numbers and booleans keep their JSON spelling."""
     valid = docs.where("valid")
-    groups = valid.select("doc_id", F.explode("groups").alias("name", "_recs"))
+    spelled = F.from_json(numbers_as_text(F.col("body")), "map<string, array<string>>")
+    groups = valid.select("doc_id", F.explode(spelled).alias("name", "_recs"))
     recs = groups.select("doc_id", "name", F.posexplode_outer("_recs").alias("record_pos", "_rec"))
     parsed = recs.withColumn("_m", F.from_json("_rec", "map<string, string>"))
     return parsed.select("doc_id", "name", F.col("record_pos").cast("int"),

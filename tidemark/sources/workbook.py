@@ -3,8 +3,9 @@
 An .xlsx file is a zip of XML parts. The reader resolves sheet names through
 the workbook relationships, reads shared and inline strings, numbers, booleans,
 dates, sparse cells and hyperlinks; the writer emits a header row, inline strings
-and real dates, and goes on in further sheets where a table exceeds one. Each file is handled whole by one task: a workbook is
-the unit of work, and files are spread over tasks by the file scan.
+and real dates, and goes on in further sheets where a table exceeds one. A
+workbook is read and written by one task. Large tables are therefore written as
+many workbooks of bounded size, and Spark's own writer puts them in place.
 """
 
 from __future__ import annotations
@@ -13,20 +14,23 @@ import datetime
 import io
 import os
 import re
-import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from tidemark.session import ship_package
+from tidemark.session import scratch_path, ship_package
+from tidemark.sources.files import write_files
 
 MAX_SHEET_ROWS = 1_048_576
+#: Rows that one task holds to write them as a workbook.
+BLOCK_ROWS = 100_000
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -141,6 +145,16 @@ def read_sheet(content: bytes, sheet: str | None = None) -> tuple[list[list[obje
     return grid, links
 
 
+def _sheets_of(content: bytes, sheet: str | None) -> list[str | None]:
+    """The sheet and those in which its table goes on, which have its name and a number."""
+    if sheet is None:
+        return [None]
+    there, names = set(sheet_names(content)), [sheet]
+    while (name := _sheet_name(sheet, len(names) + 1)) in there:
+        names.append(name)
+    return names
+
+
 def _typed_frame(grid: list[list[object]], schema: StructType) -> pd.DataFrame:
     header = [str(h) if h is not None else "" for h in (grid[0] if grid else [])]
     body = grid[1:]
@@ -160,7 +174,8 @@ def workbook_scan(spark: SparkSession, folder: str, schema: str, sheet: str | No
     """Rows of a named sheet (or the first) of every workbook in ``folder``, typed by ``schema``.
 
     The header row names the columns; cells are read as text and cast to the
-    schema's types by Spark (a cell that does not convert becomes null).
+    schema's types by Spark (a cell that does not convert becomes null). Where
+    a table goes on in further sheets ("Data (2)" after "Data"), they are read as well.
     Files without that sheet, or unreadable files, give one row with an error.
     """
     target = _parse_datatype_string(schema)
@@ -170,14 +185,15 @@ def workbook_scan(spark: SparkSession, folder: str, schema: str, sheet: str | No
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    grid, _ = read_sheet(bytes(content), sheet)
-                    frame = _typed_frame(grid, target).astype(object)
-                    frame = frame.map(lambda v: None if v is None else (str(v) if not isinstance(v, bool)
-                                                                        else str(v).lower()))
-                    frame.insert(0, "error", None)
-                    frame.insert(0, "sheet_row", range(2, len(frame) + 2))
-                    frame.insert(0, "path", path)
-                    yield frame
+                    for name in _sheets_of(bytes(content), sheet):
+                        grid, _ = read_sheet(bytes(content), name)
+                        frame = _typed_frame(grid, target).astype(object)
+                        frame = frame.map(lambda v: None if v is None else (str(v) if not isinstance(v, bool)
+                                                                            else str(v).lower()))
+                        frame.insert(0, "error", None)
+                        frame.insert(0, "sheet_row", range(2, len(frame) + 2))
+                        frame.insert(0, "path", path)
+                        yield frame
                 except Exception as exc:  # one error row per unreadable file
                     row = {"path": [path], "sheet_row": [None], "error": [f"{type(exc).__name__}: {exc}"]}
                     row.update({f.name: [None] for f in target})
@@ -251,31 +267,31 @@ def _sheet_xml(frame: pd.DataFrame) -> str:
             f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(rows)}</sheetData></worksheet>')
 
 
+def _sheet_name(base: str, n: int) -> str:
+    """A name of up to 31 characters for the n-th sheet of that name."""
+    return base[:31] if n == 1 else f"{base[:31 - len(f' ({n})')]} ({n})"
+
+
 def _fitted(sheets: list[tuple[str, pd.DataFrame]], most: int) -> list[tuple[str, pd.DataFrame]]:
     """Sheets of at most ``most`` data rows with names a workbook allows: up to 31 characters, unlike in more than case."""
     out, taken = [], set()
     for name, frame in sheets:
         base = re.sub(r"[\[\]:*?/\\]", "_", name) or "_"
         for start in range(0, max(len(frame), 1), most):
-            fit, n = base[:31], 1
-            while fit.lower() in taken:
+            n = 1
+            while (fit := _sheet_name(base, n)).lower() in taken:
                 n += 1
-                fit = f"{base[:31 - len(f' ({n})')]} ({n})"
             taken.add(fit.lower())
             out.append((fit, frame.iloc[start:start + most]))
     return out
 
 
-def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]],
-                   sheet_rows: int = MAX_SHEET_ROWS) -> list[tuple[str, int]]:
-    """Write sheets (name, frame) with a header row and no index column to ``path``.
+def workbook_bytes(sheets: list[tuple[str, pd.DataFrame]], sheet_rows: int = MAX_SHEET_ROWS) -> tuple[bytes, list[tuple[str, int]]]:
+    """A workbook of the sheets (name, frame), each with a header row and no index column.
 
-    Returns the sheets written, with their data rows. A frame beyond
+    Also returns the names of the sheets with their data rows. A frame beyond
     ``sheet_rows`` goes on in further sheets; names too long or already taken
-    end in a number.
-
-    The file is written under a temporary name in the same folder and renamed
-    into place, so readers never see a partial workbook.
+    end in a number. The file ends in a line feed, held as the archive's comment.
     """
     sheets = _fitted(sheets, sheet_rows - 1)
     ct = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -310,10 +326,9 @@ def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]],
               '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
               '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
               '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>')
-    folder = os.path.dirname(path) or "."
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
-    with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.comment = b"\n"
         zf.writestr("[Content_Types].xml", ct)
         zf.writestr("_rels/.rels", root_rels)
         zf.writestr("xl/workbook.xml", wb)
@@ -321,8 +336,31 @@ def write_workbook(path: str, sheets: list[tuple[str, pd.DataFrame]],
         zf.writestr("xl/styles.xml", styles)
         for i, (_, frame) in enumerate(sheets, 1):
             zf.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(frame))
-    os.replace(tmp, path)
-    return [(name, len(frame)) for name, frame in sheets]
+    return out.getvalue(), [(name, len(frame)) for name, frame in sheets]
+
+
+def table_to_workbooks(df: DataFrame, folder: str, sheet: str, prefix: str = "part", block_rows: int = BLOCK_ROWS) -> None:
+    """Write ``df`` as workbooks with one sheet each, of at most ``block_rows`` rows.
+
+    Every task writes the rows it has as they come, so no task holds more than
+    a block and nothing is shuffled.
+    """
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, number, held = TaskContext.get().partitionId(), 0, pd.DataFrame()
+        for batch in batches:
+            held = pd.concat([held, batch.astype(object)], ignore_index=True)
+            while len(held) >= block_rows:
+                yield file(part, number, held.iloc[:block_rows])
+                held, number = held.iloc[block_rows:], number + 1
+        if len(held):
+            yield file(part, number, held)
+
+    def file(part: int, number: int, block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"name": [f"{prefix}-{part:05d}-{number:04d}.xlsx"], "content": [workbook_bytes([(sheet, block)])[0]]})
+
+    ship_package(df.sparkSession)
+    write_files(df.mapInPandas(write, "name string, content binary"), folder)
 
 
 def _file_part(key: str) -> str:
@@ -336,12 +374,11 @@ def workbook_sink(df: DataFrame, folder: str, file_key: str, sheet_key: str, fil
 
     Rows that differ in the column ``apart``, which is not written, get sheets of their own.
 
-    Runs as a grouped map: each task writes the workbooks of its keys straight
-    to ``folder`` (shared storage) and returns a manifest row per sheet:
-    file key, sheet name, data rows and file name.
+    A key's workbook is made in one task, so a key's rows must fit there.
+    Returns a manifest row per sheet: file key, sheet name, data rows and file name.
     """
     cols = [c for c in df.columns if c not in (file_key, apart)]
-    manifest = f"{file_key} string, sheet_name string, row_count long, file_name string"
+    made = f"{file_key} string, sheet_name string, row_count long, file_name string, content binary"
     sort_cols = order or []
 
     def write(frame: pd.DataFrame) -> pd.DataFrame:
@@ -351,12 +388,17 @@ def workbook_sink(df: DataFrame, folder: str, file_key: str, sheet_key: str, fil
         for (sheet, *_), part in frame.groupby([sheet_key, apart] if apart else [sheet_key], sort=True):
             part = part.sort_values(sort_cols) if sort_cols else part
             sheets.append((str(sheet), part[cols].reset_index(drop=True)))
-        written = write_workbook(os.path.join(folder.replace("file:", ""), name), sheets)
-        return pd.DataFrame({file_key: key, "sheet_name": [s for s, _ in written],
-                             "row_count": [n for _, n in written], "file_name": name})
+        content, written = workbook_bytes(sheets)
+        return pd.DataFrame({file_key: key, "sheet_name": [s for s, _ in written], "row_count": [n for _, n in written], "file_name": name,
+                             "content": [content] + [None] * (len(written) - 1)})
 
-    ship_package(df.sparkSession)
-    return df.groupBy(file_key).applyInPandas(write, manifest)
+    spark = df.sparkSession
+    ship_package(spark)
+    kept = scratch_path(spark, "workbooks")
+    df.groupBy(file_key).applyInPandas(write, made).write.parquet(kept)
+    written = spark.read.parquet(kept)
+    write_files(written.where("content IS NOT NULL").select(F.col("file_name").alias("name"), "content"), folder)
+    return written.drop("content")
 
 
 COPY_STATUS_SCHEMA = "path string, csv_path string, rows long, success boolean, error string"
@@ -365,31 +407,26 @@ COPY_STATUS_SCHEMA = "path string, csv_path string, rows long, success boolean,
 def workbook_to_csv(spark: SparkSession, folder: str, dst: str, sheet: str | None = None,
                     glob: str = "*.xlsx") -> DataFrame:
     """Copy every row of a chosen sheet (or the first) of each workbook to a fully quoted CSV in
-    ``dst`` (written under a temporary name, then renamed), with one status row per file."""
+    ``dst``, with one status row per file."""
     import csv
 
-    out_dir = dst.replace("file:", "")
-
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(out_dir, exist_ok=True)
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 name = os.path.splitext(os.path.basename(path))[0] + ".csv"
-                target = os.path.join(out_dir, name)
                 try:
                     grid, _ = read_sheet(bytes(content), sheet)
-                    tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-                    with open(tmp, "w", newline="", encoding="utf-8") as fh:
-                        writer = csv.writer(fh, quoting=csv.QUOTE_ALL)
-                        for row in grid:
-                            writer.writerow(["" if v is None else v for v in row])
-                    os.replace(tmp, target)
-                    out.append((path, target, len(grid), True, None))
+                    text = io.StringIO()
+                    csv.writer(text, quoting=csv.QUOTE_ALL).writerows([["" if v is None else v for v in row] for row in grid])
+                    out = (path, f"{dst}/{name}", len(grid), True, None, name, text.getvalue().encode() or b"\n")
                 except Exception as exc:  # the file's status row carries the failure
-                    out.append((path, None, None, False, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "csv_path", "rows", "success", "error"])
+                    out = (path, None, None, False, f"{type(exc).__name__}: {exc}", None, None)
+                yield pd.DataFrame([out], columns=["path", "csv_path", "rows", "success", "error", "name", "content"])
 
     ship_package(spark)
+    kept = scratch_path(spark, "csv-copies")
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    return files.mapInPandas(copy, COPY_STATUS_SCHEMA)
+    files.mapInPandas(copy, f"{COPY_STATUS_SCHEMA}, name string, content binary").write.parquet(kept)
+    copied = spark.read.parquet(kept)
+    write_files(copied.where("success").select("name", "content"), dst)
+    return copied.drop("name", "content")
