@@ -10,7 +10,9 @@ two exchanges. First every batch sends its distinct window hashes to the slots
 that own ranges of hashes; windows that the batch itself repeats need no
 answer. Then each slot tells the batches which of their windows others have as
 well. However often a passage occurs, each batch sends it once, and hashes
-travel sorted and packed, at about six bytes a word.
+travel sorted and packed. All have 64 bits at every length: a window's hash is
+made from those of its halves, so a shorter one would make texts equal that
+share a half.
 """
 
 from __future__ import annotations
@@ -34,8 +36,6 @@ SHORTEST = 8
 BATCH_WORDS = 2_000_000
 #: Bytes of text whose windows one slot compares.
 SLOT_BYTES = 8_000_000
-#: Bits by which hashes of shorter windows exceed the corpus size; a chance hit, one in thousands, costs only a further look.
-SPARE_BITS = 13
 
 ROW = "slot long, batch long, kind int, size long, hashes binary, places binary, ids binary, starts binary"
 ASK, KNOWN, TEXTS = range(3)
@@ -102,9 +102,9 @@ class _Rows:
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in ROW.split(", ")])
 
 
-def _sent(rows: _Rows, batch: int, places: np.ndarray, hashes: np.ndarray, slots: int, bits: int,
+def _sent(rows: _Rows, batch: int, places: np.ndarray, hashes: np.ndarray, slots: int,
           texts: tuple[np.ndarray, np.ndarray] | None) -> None:
-    """Send each distinct hash of a batch once, to its slot. ``bits``: of the hashes. ``texts``: ids and first places, for the last level.
+    """Send each distinct hash of a batch once, to its slot. ``texts``: ids and first places, for the last level.
 
     Before the last level, places whose hash the batch repeats are known to go
     on. At the last level, all but the earliest of them are known to be copies.
@@ -127,7 +127,7 @@ def _sent(rows: _Rows, batch: int, places: np.ndarray, hashes: np.ndarray, slots
     if len(known):
         rows.add(batch % slots, batch, KNOWN, len(known), _packed(hashes[known]), _packed(places[known], True))
     asked = order[first]
-    slot = (hashes[asked] >> np.uint64(bits - slots.bit_length() + 1)).astype(np.int64) if slots > 1 else np.zeros(len(asked), np.int64)
+    slot = (hashes[asked] >> np.uint64(65 - slots.bit_length())).astype(np.int64) if slots > 1 else np.zeros(len(asked), np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(slot)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
@@ -193,7 +193,6 @@ def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFr
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     slots = 1 << max(0, (size // SLOT_BYTES).bit_length())
     lengths = levels(window)
-    short = min(64, size.bit_length() + SPARE_BITS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), count()
@@ -207,9 +206,7 @@ def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFr
             first = np.array(starts, np.uint64)
             rows.add(batch % slots, batch, TEXTS, len(ids), _packed(np.array(digests, np.int64)), b"", _packed(np.array(ids, np.int64)), _packed(first, True))
             found = np.concatenate(found)
-            last = len(lengths) == 1
-            _sent(rows, batch, places, found if last else found >> np.uint64(64 - short), slots, 64 if last else short,
-                  (np.array(ids, np.int64), first.astype(np.int64)) if last else None)
+            _sent(rows, batch, places, found, slots, (np.array(ids, np.int64), first.astype(np.int64)) if len(lengths) == 1 else None)
             return rows.table().to_batches(max_chunksize=256)
 
         for batch in batches:
@@ -235,7 +232,7 @@ def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFr
             places, hashes = _joined(places, hashes, step)
             rows.rows.append((batch % slots, *list(texts.values())[1:]))
             known = (_unpacked(texts["ids"]).view(np.int64), _unpacked(texts["starts"], True).astype(np.int64)) if last else None
-            _sent(rows, batch, places, hashes if last else hashes >> np.uint64(64 - short), slots, 64 if last else short, known)
+            _sent(rows, batch, places, hashes, slots, known)
             return rows.table()
 
         return extend

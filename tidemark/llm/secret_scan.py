@@ -14,6 +14,7 @@ of false finds stays below a limit. All work is built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log, pi, sqrt
 
@@ -44,7 +45,38 @@ BANDS = (24, 32, 48, 64, 128)
 #: Chances are counted by tenths of their negative decimal logarithm.
 STEPS = 10
 
-SPANS = "array<struct<start:int,end:int,hit:string>>"
+#: Elements whose results are put together at a time; appending to a long array copies it.
+BLOCK = 128
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scanned(elements: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a running state; ``step(state, element)`` gives the next state and a result of type ``kind``.
+
+    Results are gathered in blocks, so that the time follows the array's length.
+    """
+
+    def inner(done: Column, element: Column) -> Column:
+        state, result = step(done["state"], element)
+        return F.struct(state.alias("state"), F.concat(done["found"], F.array(result)).cast(f"array<{kind}>").alias("found"))
+
+    def outer(done: Column, block: Column) -> Column:
+        held = F.aggregate(block, F.struct(done["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("found")), inner)
+        return _named(held, lambda h: F.struct(h["state"].alias("state"), F.concat(done["found"], F.array(h["found"])).alias("found")))
+
+    def blocks(all: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(all), F.lit(1)), F.lit(BLOCK))
+        return F.transform(places, lambda at: F.slice(all, at, F.lit(BLOCK)))
+
+    none = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+    return F.aggregate(_named(elements, blocks), none, outer, lambda done: F.flatten(done["found"]))
+
+
+SPAN = "struct<start:int,end:int,hit:string>"
 
 
 def spans(text: Column, pattern: str) -> Column:
@@ -52,15 +84,30 @@ def spans(text: Column, pattern: str) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     parts = F.zip_with(hits, F.slice(gaps, 1, F.greatest(F.size(gaps) - 1, F.lit(0))), lambda hit, gap: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + part["gap"]
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        begin = at + part["gap"]
         end = begin + F.length(part["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).cast(SPANS).alias("found"))
+        return end, F.struct(begin.alias("start"), end.alias("end"), part["hit"].alias("hit"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["found"])).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(pattern), _scanned(parts, F.lit(0), step, SPAN)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart(runs: Column, known: Column) -> Column:
+    """The runs that overlap none of the known spans; both have ``start`` and ``end``.
+
+    All are put in order of their start. A run overlaps a span before it if one
+    reaches beyond the run's start, and a span after it if the next one starts
+    before the run's end.
+    """
+    kind = "struct<start:int,run:int,end:int,hit:boolean>"
+    listed = lambda spans, run: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(run).alias("run"), s["end"].alias("end"), F.lit(False).alias("hit")))
+    marked = lambda s, hit: F.struct(s["start"].alias("start"), s["run"].alias("run"), s["end"].alias("end"), (s["hit"] | hit).alias("hit"))
+    is_run = lambda s: s["run"] == 1
+    ordered = F.sort_array(F.concat(listed(known, 0), listed(runs, 1)))
+    forward = _scanned(ordered, F.lit(0), lambda reach, s: (F.when(is_run(s), reach).otherwise(F.greatest(reach, s["end"])), marked(s, reach > s["start"])), kind)
+    backward = _scanned(F.reverse(forward), F.lit(2**31 - 1), lambda ahead, s: (F.when(is_run(s), ahead).otherwise(s["start"]), marked(s, ahead < s["end"])), kind)
+    return F.filter(backward, lambda s: is_run(s) & ~s["hit"])
 
 
 def _listed(found: Column, rank: int, kind: str) -> Column:
@@ -140,11 +187,12 @@ def find_secrets(docs: DataFrame, text: str = "text", carry: list[str] | None =
     and rank; places count characters, and the end is exclusive. Kinds are
     ``assign``, ``access``, ``hex`` and ``random``; a random run that overlaps
     a known secret isn't listed. A null text has none. Repeated rows are
-    scanned alike; a column named ``secrets`` is replaced. What the scan finds
-    is written once to the checkpoint folder, as the limit for random runs
-    depends on all of them.
+    scanned alike; a column named ``secrets`` is replaced, and others may have
+    any name. Very long texts, and texts with very many secrets, take time in
+    proportion. What the scan finds is written once to the checkpoint folder,
+    as the limit for random runs depends on all of them.
     """
-    carry = [F.col(f"`{c}`") for c in (carry or docs.columns) if c.lower() != "secrets"]
+    carry = [c for c in (carry or docs.columns) if c.lower() != "secrets"]
     content = F.coalesce(F.col(text), F.lit(""))
     # one step after the other, as a function over an array works its terms out wherever they are named
     runs = F.transform(spans(content, LONG_RUN), lambda s: F.struct(
@@ -155,10 +203,12 @@ def find_secrets(docs: DataFrame, text: str = "text", carry: list[str] | None =
         s["start"].alias("start"), s["end"].alias("end"), (s["code"] * (len(BANDS) + 1) + _band(s["end"] - s["start"])).alias("band"),
         F.floor(randomness(s["run"], s["code"]) * STEPS).cast("int").alias("step")))
     folder = scratch_path(docs.sparkSession, "secrets")
-    docs.select(*carry, known_secrets(content).alias("_known"), runs.alias("_runs")).write.parquet(folder)
+    carried = [F.col(f"`{c}`").alias(f"carried_{k}") for k, c in enumerate(carry)]
+    docs.select(*carried, known_secrets(content).alias("known"), runs.alias("runs")).write.parquet(folder)
     scanned = docs.sparkSession.read.parquet(folder)
-    accepted = accepted_steps(scanned.select(F.explode("_runs").alias("r")).select("r.band", "r.step"))
+    accepted = accepted_steps(scanned.select(F.explode("runs").alias("r")).select("r.band", "r.step"))
     limit = lambda band: reduce(lambda rest, x: F.when(band == x[0], x[1]).otherwise(rest), accepted.items(), F.lit(None).cast("int"))
-    fresh = F.filter("_runs", lambda r: (r["step"] >= limit(r["band"])) & ~F.exists(
-        "_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return scanned.select(*carry, F.sort_array(F.concat("_known", _listed(fresh, 3, "random"))).alias("secrets"))
+    random = F.filter("runs", lambda r: r["step"] >= limit(r["band"]))
+    found = _named(random, lambda some: F.when(F.size(some) == 0, F.col("known")).otherwise(
+        F.sort_array(F.concat("known", _listed(apart(some, F.col("known")), 3, "random")))))
+    return scanned.select(*[f"carried_{k}" for k in range(len(carry))], found.alias("secrets")).toDF(*carry, "secrets")

@@ -2,9 +2,9 @@
 
 Fingerprints are compared exactly, tile against tile, with exclusive-or and bit
 counts. Two fingerprints within the radius agree in at least one of radius + 1
-blocks of bits, so a tile holds fingerprints that share a block. A tile that
-grows too large is cut by population count, and pairs of tiles whose counts lie
-further apart than the radius are skipped: their fingerprints can't be near.
+blocks of bits, so only fingerprints that share a block are compared. They are
+cut into tiles by population count, and pairs of tiles whose counts lie further
+apart than the radius are skipped: their fingerprints can't be near.
 
 Equal fingerprints are merged first. Each comparison returns only which members
 hang together, one link a member at most, never all near pairs.
@@ -13,7 +13,7 @@ hang together, one link a member at most, never all near pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from tidemark.session import scratch_path, ship_package
 
 BITS = 64
 HASH_SEED = 42
-#: Fingerprints that one tile should hold at most.
+#: Fingerprints that one tile holds at most.
 TILE = 1024
 
 
@@ -73,49 +73,45 @@ def _linked(values: np.ndarray, radius: int) -> np.ndarray:
 
 
 def near_links(prints: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
-    """Links ``a``, ``b`` between ids of ``prints`` (``id``, distinct ``print``) that connect all prints within ``radius``."""
+    """Links ``a``, ``b`` between ids of ``prints`` (``id``, distinct ``print``) that connect all prints within ``radius``.
+
+    Each print is sent once for each of its ``radius + 1`` blocks of bits. The
+    prints that share a block arrive in order of their population count and are
+    cut into tiles; a task keeps those tiles whose counts are still near enough.
+    """
     blocks = radius + 1
     edges = [BITS * k // blocks for k in range(blocks + 1)]
     block = F.explode(F.array(*[
         F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(F.shiftleft("print", BITS - end), BITS - end + start).alias("bits"))
         for k, (start, end) in enumerate(zip(edges, edges[1:]))]))
-    spread = prints.select("id", "print", block.alias("_b")).select("id", "print", "_b.*")
-    sizes = spread.groupBy("block", "bits").count().where("count > 1")
-    held = spread.join(sizes, ["block", "bits"])
-    cuts = F.ceil(F.col("count") / tile).cast("int")
-    # a small block is one tile; a large one has ``cuts`` tiles for each population count
-    own = F.when(cuts == 1, F.lit(0)).otherwise(F.bit_count("print") * cuts + F.pmod(F.xxhash64("print"), cuts))
-    first, last = F.greatest(own - own % cuts - radius * cuts, F.lit(0)), own - own % cuts + (radius + 1) * cuts - 1
-    other = F.explode(F.when(cuts == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(first.cast("long"), last.cast("long"))))
-    pairs = held.withColumn("own", own.cast("long")).withColumn("other", other)
-    pairs = pairs.select("block", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "print")
-    keys = ["block", "bits", "low", "high"]
+    spread = prints.select("id", "print", F.bit_count("print").alias("ones"), block.alias("_b")).select("_b.*", "ones", "id", "print")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in chain(batches, [None]):
-            parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None]
-            table = pa.concat_tables(parts) if parts else None
-            if table is None or not table.num_rows:
-                continue
-            key = np.stack([table[c].to_numpy() for c in keys])
-            cut = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
-            bounds = [0, *cut.tolist(), table.num_rows]
-            if batch is not None:  # the last tile pair may go on in the next batch
-                rest = table.slice(bounds[-2])
-                bounds.pop()
-            ids, values = table["id"].to_numpy(), table["print"].to_numpy().view(np.uint64)
+        kept: list[tuple[np.ndarray, ...]] = []  # earlier tiles of the same block: counts, ids, prints
+        shared = None
+        for batch in batches:
+            key = np.stack([batch[c].to_numpy() for c in ("block", "bits")])
+            ones, ids, values = batch["ones"].to_numpy(), batch["id"].to_numpy(), batch["print"].to_numpy().view(np.uint64)
+            cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
             a, b = [], []
-            for start, end in zip(bounds, bounds[1:]):
-                if end - start > 1:
-                    group = _linked(values[start:end], radius)
-                    hung = np.flatnonzero(group != np.arange(end - start))
-                    a.append(ids[start + hung])
-                    b.append(ids[start + group[hung]])
+            for first, end in zip(cuts, cuts[1:]):
+                if (own := tuple(key[:, first].tolist())) != shared:
+                    kept, shared = [], own
+                for start in range(first, end, tile):
+                    new = tuple(x[start:min(start + tile, end)] for x in (ones, ids, values))
+                    kept = [old for old in kept if old[0][-1] >= new[0][0] - radius]
+                    for old in [None, *kept]:
+                        names, prints = new[1:] if old is None else (np.r_[old[1], new[1]], np.r_[old[2], new[2]])
+                        if len(names) > 1:
+                            group = _linked(prints, radius)
+                            hung = np.flatnonzero(group != np.arange(len(group)))
+                            a.append(names[hung])
+                            b.append(names[group[hung]])
+                    kept.append(new)
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
 
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    return spread.repartition("block", "bits").sortWithinPartitions("block", "bits", "ones").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id: str = "doc_id", text: str = "text",
