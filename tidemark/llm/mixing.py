@@ -70,8 +70,12 @@ def plan_mix(rows: DataFrame, source: str = "source", size: str = "size", seed:
     an array with one ``(time, words)`` for each time that the row is taken.
     Where a source's demand ends inside a row, only the words up to there count.
     Rows of size zero are never taken. Repeated rows are taken one by one, and
-    the plan is the same in every run. Null is a source of its own.
+    the plan is the same in every run. Null is a source of its own. Columns may
+    have any names; those named like the added ones are replaced.
     """
+    names = rows.columns
+    own = {name: f"carried_{k}" for k, name in enumerate(names)}
+    rows, source, size = rows.toDF(*own.values()), own[source], own[size]
     sizes = rows.groupBy(F.col(source).alias("_source")).agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
     targets = source_targets(sizes, "_source")
     placed = laid_end_to_end(rows, size, (source,), seed)
@@ -87,4 +91,6 @@ def plan_mix(rows: DataFrame, source: str = "source", size: str = "size", seed:
             time = F.when(F.col("turn") == turn, then) if time is None else time.when(F.col("turn") == turn, then)
         taken.append(F.struct(time.alias("time"), F.greatest(F.least(wanted - begin, F.col(size)), F.lit(0)).cast("long").alias("words")))
     passes = F.filter(F.array(*taken), lambda x: x["words"] > 0)
-    return mixed.select(*[F.col(f"`{c}`") for c in rows.columns], "source_size", "target", passes.alias("passes"))
+    added = ["source_size", "target", "passes"]
+    kept = [name for name in names if name.lower() not in added]
+    return mixed.select(*[own[name] for name in kept], "source_size", "target", passes.alias("passes")).toDF(*kept, *added)

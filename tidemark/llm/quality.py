@@ -123,38 +123,44 @@ def _bounds(sketch: DataFrame, keys: list[str]) -> DataFrame:
                         (F.col("_middle") + REACH * F.greatest(up, least)).alias("most"))
 
 
-def thresholds(sketch: DataFrame, language: str, source: str) -> DataFrame:
-    """One row per language and source: the map ``bounds`` from each signal to its ``least`` and ``most``."""
+def thresholds(sketch: DataFrame, language: str, source: str, least_texts: int = LEAST_TEXTS) -> DataFrame:
+    """One row per language and source: the map ``bounds`` from each signal to its ``least`` and ``most``.
+
+    Groups of fewer than ``least_texts`` texts take the bounds of their language, or else of all texts.
+    """
     own, wider, widest = (_bounds(sketch, keys) for keys in ([language, source], [language], []))
     wider = wider.select(F.col(language).alias("_wide"), F.col("signal").alias("_signal"), F.struct("texts", "least", "most").alias("_wider"))
     widest = widest.select(F.col("signal").alias("_any"), F.struct("texts", "least", "most").alias("_widest"))
     rows = own.join(wider, F.col(language).eqNullSafe(F.col("_wide")) & (F.col("signal") == F.col("_signal")))
     rows = rows.join(widest, F.col("signal") == F.col("_any"))
-    chosen = F.when(F.col("texts") >= LEAST_TEXTS, F.struct("texts", "least", "most")).when(
-        F.col("_wider.texts") >= LEAST_TEXTS, F.col("_wider")).otherwise(F.col("_widest"))
+    chosen = F.when(F.col("texts") >= least_texts, F.struct("texts", "least", "most")).when(
+        F.col("_wider.texts") >= least_texts, F.col("_wider")).otherwise(F.col("_widest"))
     return rows.groupBy(F.col(language).alias("_of_language"), F.col(source).alias("_of_source")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("signal"), chosen))).alias("bounds"))
 
 
 def judge(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
-          carry: list[str] | None = None) -> DataFrame:
+          carry: list[str] | None = None, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """The columns ``carry`` of every row (default: all), the struct ``quality`` and ``kept``.
 
     A text is kept if it passes the base rules and every signal lies within the
-    bounds of its language and source. Null languages and sources are groups
+    bounds of its language and source. Below ``least_texts`` texts that pass the
+    base rules, a source says too little about itself and goes by its language,
+    and a language by the whole table. Null languages and sources are groups
     like any other. Texts are measured whole. Repeated rows are judged alike.
-    Columns named ``quality`` or ``kept`` are replaced. The measured rows are
+    Columns named ``quality`` or ``kept`` are replaced, and others may have any
+    name. The measured rows are
     written once to the checkpoint folder, as thresholds need them all first.
     """
     spark = docs.sparkSession
     carry = [c for c in (carry or docs.columns) if c.lower() not in ("quality", "kept")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in carry], F.col(text).alias("_text"), F.col(language).alias("_language"), F.col(source).alias("_source"),
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"carried_{k}") for k, c in enumerate(carry)], F.col(text).alias("_text"), F.col(language).alias("_language"), F.col(source).alias("_source"),
                        F.xxhash64(text).alias("_digest"))
     folder = scratch_path(spark, "quality")
     with_signals(rows, "_text").drop("_text").write.option("compression", "zstd").parquet(folder)
     scored = spark.read.parquet(folder)
-    bounds = thresholds(sketches(scored, ["_language", "_source"]), "_language", "_source")
+    bounds = thresholds(sketches(scored, ["_language", "_source"]), "_language", "_source", least_texts)
     joined = scored.join(bounds, F.col("_language").eqNullSafe(F.col("_of_language")) & F.col("_source").eqNullSafe(F.col("_of_source")), "left")
     inside = [value.between(F.col("bounds")[name]["least"], F.col("bounds")[name]["most"]) for name, value in _signals().items()]
     kept = ~F.col("quality.base_failed") & F.coalesce(reduce(lambda a, b: a & b, inside), F.lit(True))
-    return joined.select(*[F.col(f"`{c}`") for c in carry], "quality", kept.alias("kept"))
+    return joined.select(*[f"carried_{k}" for k in range(len(carry))], "quality", kept.alias("kept")).toDF(*carry, "quality", "kept")
