@@ -7,12 +7,12 @@ reached or nothing repeats any more.
 
 Texts are read in batches, and a batch's windows are numbered. A level takes
 two exchanges. First every batch sends its distinct window hashes to the slots
-that own ranges of hashes; windows that the batch itself repeats need no
-answer. Then each slot tells the batches which of their windows others have as
-well. However often a passage occurs, each batch sends it once, and hashes
-travel sorted and packed. All have 64 bits at every length: a window's hash is
-made from those of its halves, so a shorter one would make texts equal that
-share a half.
+that own ranges of hashes. Then each slot tells the batches which of their
+windows are repeated, and gives those a number: equal windows get the same one,
+and the next level makes its hashes from the numbers of the two halves. However
+often a passage occurs, each batch sends it once, and hashes travel sorted and
+packed. They have 64 bits at every length, as a shorter one would make texts
+equal that share a half.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ BATCH_WORDS = 2_000_000
 SLOT_BYTES = 8_000_000
 
 ROW = "slot long, batch long, kind int, size long, hashes binary, places binary, ids binary, starts binary"
-ASK, KNOWN, TEXTS = range(3)
+ASK, KNOWN, TEXTS, COPIES = range(4)
 
 
 def levels(window: int) -> list[int]:
@@ -106,8 +106,9 @@ def _sent(rows: _Rows, batch: int, places: np.ndarray, hashes: np.ndarray, slots
           texts: tuple[np.ndarray, np.ndarray] | None) -> None:
     """Send each distinct hash of a batch once, to its slot. ``texts``: ids and first places, for the last level.
 
-    Before the last level, places whose hash the batch repeats are known to go
-    on. At the last level, all but the earliest of them are known to be copies.
+    Before the last level, the batch keeps which of its places are copies of an
+    earlier one, and marks in ``starts`` the hashes that have any. At the last
+    level, all but the earliest of equal windows are known to be copies.
     """
     if texts is None:
         order = np.argsort(hashes, kind="stable")
@@ -118,26 +119,30 @@ def _sent(rows: _Rows, batch: int, places: np.ndarray, hashes: np.ndarray, slots
     ordered = hashes[order]
     first = np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]
     if texts is None:
-        again = ~first | np.r_[~first[1:], False][:len(first)]
-        known = np.sort(order[again])
+        copies = np.flatnonzero(~first)
+        if len(copies):
+            lead = order[np.flatnonzero(first)[np.cumsum(first)[copies] - 1]]
+            by_place = np.argsort(order[copies])
+            rows.add(batch % slots, batch, COPIES, len(copies), _packed(places[lead[by_place]]), _packed(places[order[copies[by_place]]], True))
+        marks = np.r_[~first[1:], False][:len(first)][first]
     else:
         # the same place in rows that share an id is no earlier place
         lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
         known = np.sort(order[(ids[order] != ids[lead]) | (starts[order] != starts[lead])])
-    if len(known):
-        rows.add(batch % slots, batch, KNOWN, len(known), _packed(hashes[known]), _packed(places[known], True))
+        if len(known):
+            rows.add(batch % slots, batch, KNOWN, len(known), b"", _packed(places[known], True))
     asked = order[first]
     slot = (hashes[asked] >> np.uint64(65 - slots.bit_length())).astype(np.int64) if slots > 1 else np.zeros(len(asked), np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(slot)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             part = asked[start:end]
-            more = {} if texts is None else {"ids": _packed(ids[part].view(np.uint64)), "starts": _packed(starts[part])}
+            more = {"starts": zstandard.compress(np.packbits(marks[start:end]).tobytes())} if texts is None else {"ids": _packed(ids[part].view(np.uint64)), "starts": _packed(starts[part])}
             rows.add(int(slot[start]), batch, ASK, end - start, _packed(hashes[part], True), _packed(places[part]), **more)
 
 
 def _answers(last: bool) -> Callable[[pa.Table], pa.Table]:
-    """What a slot tells the batches: windows that another batch has too; at the last level, those that it has earlier."""
+    """What a slot tells the batches: which windows are repeated, with their numbers; at the last level, which another batch has earlier."""
 
     def answer(table: pa.Table) -> pa.Table:
         rows, asked = _Rows(), []
@@ -146,7 +151,7 @@ def _answers(last: bool) -> Callable[[pa.Table], pa.Table]:
                 asked.append(row)
             else:
                 rows.rows.append(tuple(row.values()))
-        if len(asked) > 1:
+        if asked:
             sizes = [r["size"] for r in asked]
             hashes = np.concatenate([_unpacked(r["hashes"], True) for r in asked])
             owner = np.repeat(np.arange(len(asked)), sizes)
@@ -162,7 +167,10 @@ def _answers(last: bool) -> Callable[[pa.Table], pa.Table]:
                 lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
                 told = order[(ids[order] != ids[lead]) | (starts[order] != starts[lead])]
             else:
-                told = order[~first | np.r_[~first[1:], False]]
+                copied = np.concatenate([np.unpackbits(np.frombuffer(zstandard.decompress(r["starts"]), np.uint8), count=r["size"]) for r in asked]).astype(bool)
+                told = order[~first | np.r_[~first[1:], False] | copied[order]]
+                numbers = np.empty(len(order), np.int64)
+                numbers[order] = np.cumsum(first) - 1
             told.sort()
             bounds = np.searchsorted(owner[told], np.arange(len(asked) + 1))
             ends = np.cumsum([0, *sizes])
@@ -171,21 +179,29 @@ def _answers(last: bool) -> Callable[[pa.Table], pa.Table]:
                 if len(mine):
                     places = _unpacked(row["places"])[mine - ends[k]]
                     by_place = np.argsort(places)
-                    rows.add(0, row["batch"], KNOWN, len(mine), b"" if last else _packed(hashes[mine][by_place]), _packed(places[by_place], True))
+                    rows.add(row["slot"], row["batch"], KNOWN, len(mine), b"" if last else _packed(numbers[mine][by_place]), _packed(places[by_place], True))
         return rows.table()
 
     return answer
 
 
-def _gathered(table: pa.Table, with_hashes: bool) -> tuple[int, dict | None, np.ndarray, np.ndarray]:
-    """A batch's number, its row of texts, and the places that the slots and it itself have found, with their hashes."""
+def _gathered(table: pa.Table, slots: int = 0) -> tuple[int, dict | None, np.ndarray, np.ndarray]:
+    """A batch's number, its row of texts, and its repeated places in order; with ``slots`` also their windows' numbers, unique over all slots."""
     rows = table.to_pylist()
     texts = next((r for r in rows if r["kind"] == TEXTS), None)
     found = [r for r in rows if r["kind"] == KNOWN]
     places = np.concatenate([np.zeros(0, np.int64), *[_unpacked(r["places"], True).astype(np.int64) for r in found]])
     places, at = np.unique(places, return_index=True)
-    hashes = np.concatenate([np.zeros(0, np.uint64), *[_unpacked(r["hashes"]) for r in found]])[at] if with_hashes else places
-    return rows[0]["batch"], texts, places, hashes
+    if not slots:
+        return rows[0]["batch"], texts, places, places
+    names = np.concatenate([np.zeros(0, np.uint64), *[_unpacked(r["hashes"]) * np.uint64(slots) + np.uint64(r["slot"]) for r in found]])[at]
+    for row in rows:
+        if row["kind"] == COPIES:  # they have the number of the window that they are copies of
+            more = names[np.searchsorted(places, _unpacked(row["hashes"]).astype(np.int64))]
+            places, names = np.r_[places, _unpacked(row["places"], True).astype(np.int64)], np.r_[names, more]
+            order = np.argsort(places)
+            places, names = places[order], names[order]
+    return rows[0]["batch"], texts, places, names
 
 
 def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFrame:
@@ -228,7 +244,7 @@ def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFr
     def extended(step: int, last: bool) -> Callable[[pa.Table], pa.Table]:
         def extend(table: pa.Table) -> pa.Table:
             rows = _Rows()
-            batch, texts, places, hashes = _gathered(table, True)
+            batch, texts, places, hashes = _gathered(table, slots)
             places, hashes = _joined(places, hashes, step)
             rows.rows.append((batch % slots, *list(texts.values())[1:]))
             known = (_unpacked(texts["ids"]).view(np.int64), _unpacked(texts["starts"], True).astype(np.int64)) if last else None
@@ -238,7 +254,7 @@ def repeated_windows(docs: DataFrame, window: int, id: str, text: str) -> DataFr
         return extend
 
     def by_text(table: pa.Table) -> pa.Table:
-        _, texts, places, _ = _gathered(table, False)
+        _, texts, places, _ = _gathered(table)
         first = _unpacked(texts["starts"], True).astype(np.int64)
         text = np.searchsorted(first, places, "right") - 1
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
@@ -270,11 +286,16 @@ def without_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
     ship_package(docs.sparkSession)
     found = repeated_windows(docs, window, id, text).dropDuplicates(["_id", "_digest"])
 
+    @F.arrow_udf("binary")
+    def packed_text(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([pack(content.as_py() or b"") for content in texts.cast(pa.binary())], pa.binary())
+
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         rows = []
-        for content, packed in zip(texts.cast(pa.binary()), starts):
-            words = (content.as_py() or b"").split()
+        for content, packed in zip(texts, starts):
+            words = zstandard.decompress(content.as_py()).split()
             total = len(words)
             if packed.is_valid:
                 edges = np.zeros(total + window + 1, np.int64)
@@ -288,6 +309,7 @@ def without_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
         return pa.StructArray.from_arrays([*arrays[:2], arrays[2].cast(pa.string())], ["n_words", "n_removed", "kept"])
 
     name = F.coalesce(F.col(id).cast("long"), F.lit(-2**63))
-    joined = docs.select(F.col(id), F.col(text).alias("_text")).join(
-        found, (name == F.col("_id")) & (F.xxhash64("_text") == F.col("_digest")), "left")
+    # texts travel packed, as they are most of what the join moves
+    rows = docs.select(F.col(id), name.alias("_own"), F.xxhash64(text).alias("_hash"), packed_text(F.col(text)).alias("_text"))
+    joined = rows.join(found, (F.col("_own") == F.col("_id")) & (F.col("_hash") == F.col("_digest")), "left")
     return joined.select(F.col(id), cut("_text", "starts").alias("_cut")).select(id, "_cut.*")
