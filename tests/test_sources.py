@@ -163,6 +163,19 @@ def test_unsupported_documents_are_reported(spark, tmp_path):
     assert got == {("pdf", None, True), ("txt", "one", False), ("txt", "two", False)}
 
 
+def test_many_small_documents_take_few_tasks(spark, tmp_path):
+    for k in range(120):
+        (tmp_path / f"{k}.txt").write_text(f"first {k}\nsecond")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        found = document_text_scan(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() == 2
+        assert sorted((r.para_no, r.text) for r in found.collect()) == sorted([(1, f"first {k}") for k in range(120)] + [(2, "second")] * 120)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_equal_records_are_posted_under_keys_of_their_own(spark, tmp_path):
     df = spark.createDataFrame([('{"a": 1}',), ('{"a": 1}',), ('{"a": 2}',)], "body string")
     folder = str(tmp_path)
