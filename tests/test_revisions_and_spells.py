@@ -74,3 +74,11 @@ def test_legs_lead_from_the_last_row_of_a_visit(spark):
     rows = [(1, "A", 6, on), (1, " a ", 7, on), (1, None, 7, on), (1, "A", 7, on), (1, "B", 9, on), (1, "B", 12, on), (1, "A", 13, on), (2, "C", 5, on)]
     hour = 3_600_000_000
     assert sorted(tuple(r) for r in stop_legs(_stops(spark, rows)).collect()) == [("A", "B", 2 * hour), ("B", "A", hour)]
+
+
+def test_longer_stop_logs_take_more_tasks(spark):
+    at = lambda minute: datetime.datetime(2026, 1, 5, 8, minute)
+    rows = [(vehicle, code, at(minute), at(minute)) for vehicle in range(30) for minute, code in ((0, "A"), (5, "B"))]
+    legs = stop_legs(spark.createDataFrame(rows, "vehicleid long, stops string, start timestamp_ntz, logged_at timestamp_ntz"), rows_per_task=3)
+    assert legs.rdd.getNumPartitions() == 21
+    assert [tuple(r) for r in legs.collect()] == [("A", "B", 300_000_000)] * 30

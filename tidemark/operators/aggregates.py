@@ -92,7 +92,8 @@ def distribution_stats(df: DataFrame, keys: list[str], value: str, step: int) ->
     """
     column = F.col(value).cast("long")
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, column.alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
-    counts = counts.withColumn("_step", F.floor(F.col("_value") / step))
+    # never null, but saying so makes both uses of the counts alike, and Spark then works them out once
+    counts = counts.withColumn("_step", F.floor(F.col("_value") / step)).where(F.col("_step").isNotNull())
     steps = counts.groupBy(*keys, "_step").agg(F.sum("_count").alias("_held"), F.sum(F.col("_count") * F.col("_value")).alias("_sum"),
                                                F.max("_value").alias("_top"))
     group = Window.partitionBy(*keys)

@@ -19,6 +19,8 @@ from tidemark.sources.tables import read_table
 # Rotations applied to the hours-of-day series: (query number, right shift; negative = left).
 ROTATIONS = [(1, 0), (2, 1), (3, -1), (4, 6), (5, -12)]
 ROUTE_ARROW = "->"
+#: Rows of the stop log that one task puts in order.
+ROWS_PER_TASK = 200_000
 
 
 def _stops(spark: SparkSession, base: str) -> DataFrame:
@@ -147,14 +149,18 @@ def stop_sequence_reverse(spark: SparkSession, base: str) -> DataFrame:
                        "start")
 
 
-def stop_legs(rows: DataFrame) -> DataFrame:
+def stop_legs(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each drive from one stop to the next of a vehicle's day, with its ``duration`` in microseconds.
 
     Codes that differ in case or surrounding spaces are one stop. Neighbouring
     rows at a stop are one visit, so the row before a change of stop is the
     departure and the row after it the arrival.
+
+    The rows are counted first and dealt out to as many tasks as they need, by
+    vehicle and day, so a task's memory stays the same however long the log is.
     """
     coded = rows.where("stops IS NOT NULL").select("vehicleid", "start", F.to_date("start").alias("day"), F.upper(F.trim("stops")).alias("to_stop"))
+    coded = coded.repartition(rows.count() // rows_per_task + 1, "vehicleid", "day")
     order = Window.partitionBy("vehicleid", "day").orderBy("start", "to_stop")
     legs = coded.select("to_stop", "start", F.lag("to_stop").over(order).alias("from_stop"), F.lag("start").over(order).alias("_left"))
     return legs.where("from_stop <> to_stop").select("from_stop", "to_stop", microseconds_between(F.col("_left"), F.col("start")).alias("duration"))
